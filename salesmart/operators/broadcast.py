@@ -1,0 +1,17 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
+    large side; beyond the bound the planner (and AQE) picks a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
