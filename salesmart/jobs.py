@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.config import DEFAULT_CONFIG
-from salesmart.plans import gold
-from salesmart.plans.silver import Star, build_star
+from salesmart.plans import gold, reports
+from salesmart.plans.silver import Star, build_dim_customer, build_star
 from salesmart.sources.feeds import read_parquet_feeds
 
 
@@ -21,6 +21,14 @@ def star_from_feeds(spark: SparkSession, feeds_dir: str) -> Star:
     return build_star(read_parquet_feeds(spark, feeds_dir), spark, DEFAULT_CONFIG)
 
 
+def customer_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The customer dimension built from a folder of raw feeds."""
+    feeds = read_parquet_feeds(spark, feeds_dir)
+    return build_dim_customer(
+        feeds["crm_customers"], feeds["erp_customers"], feeds["erp_locations"], DEFAULT_CONFIG
+    )
+
+
 def sales_by_region(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Yearly revenue and quantity per customer country."""
     return gold.sales_by_region(star_from_feeds(spark, feeds_dir))
@@ -49,3 +57,103 @@ def potential_customer(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def product_sales_ranking(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Yearly product quantity and revenue with dense ranks within the year."""
     return gold.product_sales_ranking(star_from_feeds(spark, feeds_dir))
+
+
+def revenue_by_category_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly revenue, quantity and order count per category and subcategory."""
+    return reports.revenue_by_category_year(star_from_feeds(spark, feeds_dir))
+
+
+def quantity_by_product_line(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly quantity and revenue per product line."""
+    return reports.quantity_by_product_line(star_from_feeds(spark, feeds_dir))
+
+
+def revenue_by_gender_marital(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly buying customers and revenue by gender and marital status."""
+    return reports.revenue_by_gender_marital(star_from_feeds(spark, feeds_dir))
+
+
+def active_customers_by_country_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct buying customers and orders per country and year."""
+    return reports.active_customers_by_country_year(star_from_feeds(spark, feeds_dir))
+
+
+def top_customers_per_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten highest-revenue customers of each country, ties included."""
+    return reports.top_customers_per_country(star_from_feeds(spark, feeds_dir))
+
+
+def top_products_per_category_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The five highest-revenue products of each category and year, ties included."""
+    return reports.top_products_per_category_year(star_from_feeds(spark, feeds_dir))
+
+
+def revenue_by_quarter_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Quarterly revenue and quantity per customer country."""
+    return reports.revenue_by_quarter_country(star_from_feeds(spark, feeds_dir))
+
+
+def weekend_revenue_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly orders and revenue on weekend versus weekday order dates."""
+    return reports.weekend_revenue_by_year(star_from_feeds(spark, feeds_dir))
+
+
+def customer_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every customer with order count, revenue, quantity, first and last order and age band."""
+    return reports.customer_summary(star_from_feeds(spark, feeds_dir))
+
+
+def new_customers_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers of the dimension counted by their creation month."""
+    return reports.new_customers_by_month(customer_dimension(spark, feeds_dir))
+
+
+def customer_profile_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customer counts and age statistics per country and gender."""
+    return reports.customer_profile_by_country(customer_dimension(spark, feeds_dir))
+
+
+def age_band_by_gender(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers of the dimension per age band and gender."""
+    return reports.age_band_by_gender(customer_dimension(spark, feeds_dir))
+
+
+def revenue_by_color_size(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue, quantity and product count per product colour and size."""
+    return reports.revenue_by_color_size(star_from_feeds(spark, feeds_dir))
+
+
+def maintenance_revenue_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly revenue of products that need maintenance versus those that do not."""
+    return reports.maintenance_revenue_by_year(star_from_feeds(spark, feeds_dir))
+
+
+def yoy_revenue_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly revenue per country with last year's revenue and the growth rate."""
+    return reports.yoy_revenue_by_country(star_from_feeds(spark, feeds_dir))
+
+
+def running_revenue_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly revenue with the cumulative revenue since the first month with sales."""
+    return reports.running_revenue_by_month(star_from_feeds(spark, feeds_dir))
+
+
+def first_purchase_cohort(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Active customers per month by the month of their first dated purchase."""
+    return reports.first_purchase_cohort(star_from_feeds(spark, feeds_dir))
+
+
+def product_reach_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How widely each product sells in each customer country."""
+    return reports.product_reach_by_country(star_from_feeds(spark, feeds_dir))
+
+
+def revenue_share_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each country's share of its year's revenue."""
+    return reports.revenue_share_by_country(star_from_feeds(spark, feeds_dir))
+
+
+def inactive_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers who have never bought, for reactivation."""
+    return reports.inactive_customers(star_from_feeds(spark, feeds_dir))

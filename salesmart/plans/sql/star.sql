@@ -173,4 +173,11 @@ fact_sales AS (
             ORDER BY prd_id NULLS LAST, cst_id NULLS LAST, sls_quantity NULLS LAST) AS rn
         FROM sales_lines
     ) WHERE rn = 1
+),
+region_rows AS (
+    SELECT d.year, c.country, CAST(sum(s.sls_price) AS BIGINT) AS total_revenue
+    FROM fact_sales s
+    JOIN dim_customer c ON s.cst_id = c.cst_id
+    JOIN dim_date d ON s.sls_date_id = d.date_key
+    GROUP BY d.year, c.country
 )
