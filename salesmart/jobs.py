@@ -9,9 +9,12 @@ configuration.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_CONFIG
-from salesmart.plans import gold, reports
+from salesmart.functions.product_names import split_name
+from salesmart.operators import quality
+from salesmart.plans import approx, audits, gold, reports
 from salesmart.plans.silver import Star, build_dim_customer, build_star
 from salesmart.sources.feeds import read_parquet_feeds
 
@@ -157,3 +160,118 @@ def revenue_share_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def inactive_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Customers who have never bought, for reactivation."""
     return reports.inactive_customers(star_from_feeds(spark, feeds_dir))
+
+
+def product_name_parse(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every raw product name split into base name, colour and size."""
+    products = read_parquet_feeds(spark, feeds_dir)["crm_products"]
+    parts = split_name(F.col("prd_nm"))
+    return products.select(
+        "prd_id", "prd_nm", parts["prd_name"].alias("prd_name"),
+        parts["color"].alias("color"), parts["size"].alias("size"),
+    )
+
+
+def gold_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue totals of the gold reports checked against the fact table."""
+    return gold.gold_reconciliation(star_from_feeds(spark, feeds_dir))
+
+
+def _checks(spark: SparkSession, feeds_dir: str) -> dict[str, DataFrame]:
+    return quality.star_checks(star_from_feeds(spark, feeds_dir).tables(), DEFAULT_CONFIG.calendar_days)
+
+
+def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """NULL keys in each silver table."""
+    return _checks(spark, feeds_dir)["not_null"]
+
+
+def check_not_empty(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Whether each silver table has rows."""
+    return _checks(spark, feeds_dir)["not_empty"]
+
+
+def check_primary_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """NULL or repeated primary keys in the four silver tables."""
+    return _checks(spark, feeds_dir)["primary_key"]
+
+
+def check_foreign_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Fact rows whose customer, product or date key has no dimension row."""
+    return _checks(spark, feeds_dir)["foreign_key"]
+
+
+def check_column_fit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Text values too long for the serving columns."""
+    return _checks(spark, feeds_dir)["column_fit"]
+
+
+def star_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every key, emptiness, calendar, reference and size check of the star together."""
+    return quality.union_all(list(_checks(spark, feeds_dir).values()))
+
+
+def customer_merge_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """CRM customer rows counted by the merge rule that dropped them, or kept."""
+    f = read_parquet_feeds(spark, feeds_dir)
+    return audits.customer_merge_rejects(
+        f["crm_customers"], f["erp_customers"], f["erp_locations"], DEFAULT_CONFIG
+    )
+
+
+def product_category_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each raw product row with the reason it was dropped, or kept."""
+    f = read_parquet_feeds(spark, feeds_dir)
+    return audits.product_category_rejects(f["crm_products"], f["erp_categories"], DEFAULT_CONFIG)
+
+
+def sales_match_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales lines and orders counted by outcome."""
+    star = star_from_feeds(spark, feeds_dir)
+    sales = read_parquet_feeds(spark, feeds_dir)["crm_sales"]
+    return audits.sales_match_rejects(sales, star.dim_customer, star.dim_product, DEFAULT_CONFIG)
+
+
+def duplicate_key_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Natural keys repeated within a raw feed."""
+    return audits.duplicate_key_report(read_parquet_feeds(spark, feeds_dir))
+
+
+def facts_outside_calendar(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales facts with no calendar key, with the reason."""
+    return audits.facts_outside_calendar(star_from_feeds(spark, feeds_dir).fact_sales, DEFAULT_CONFIG)
+
+
+def country_recode_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How each raw ERP country value is recoded."""
+    return audits.country_recode_audit(read_parquet_feeds(spark, feeds_dir)["erp_locations"], DEFAULT_CONFIG)
+
+
+def feed_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """NULLs, blanks, distinct values and longest value of every feed column."""
+    return audits.feed_profile(read_parquet_feeds(spark, feeds_dir))
+
+
+def approx_feed_distinct_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct values of every feed column."""
+    return audits.approx_feed_distinct_counts(read_parquet_feeds(spark, feeds_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    return approx.approx_monthly_active_customers(star_from_feeds(spark, feeds_dir))
+
+
+def approx_customer_segmentation_age(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Age segmentation with estimated customer counts and exact revenue."""
+    return approx.approx_customer_segmentation_age(star_from_feeds(spark, feeds_dir))
+
+
+def approx_customer_revenue_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of customer lifetime revenue per country."""
+    return approx.approx_customer_revenue_quantiles(star_from_feeds(spark, feeds_dir))
+
+
+def approx_product_heavy_hitters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Best-selling products by dated order count, with counts and shares."""
+    return approx.product_heavy_hitters(star_from_feeds(spark, feeds_dir))

@@ -185,3 +185,38 @@ GOLD_REPORTS = {
     "potential_customer": potential_customer,
     "product_sales_ranking": product_sales_ranking,
 }
+
+
+def gold_reconciliation(star: Star) -> DataFrame:
+    """Check that revenue agrees across the gold reports and with the fact table.
+
+    Reports that join the calendar must add up to the revenue of dated facts;
+    the customer ranking, which does not, to the revenue of all facts.
+    """
+    sums = [
+        GOLD_REPORTS[name](star)
+        .agg(F.sum(col).cast("bigint").alias("report_revenue"))
+        .select(F.lit(name).alias("report_name"), F.lit(basis).alias("basis"), "report_revenue")
+        for name, col, basis in (
+            ("sales_by_region", "total_revenue", "dated"),
+            ("revenue_by_month_year", "revenue", "dated"),
+            ("customer_segmentation_age", "total_revenue", "dated"),
+            ("product_sales_ranking", "total_revenue", "dated"),
+            ("potential_customer", "total_revenue", "all"),
+        )
+    ]
+    reports = sums[0]
+    for s in sums[1:]:
+        reports = reports.unionByName(s)
+    fact = star.fact_sales
+    expected = fact.agg(
+        F.coalesce(F.sum(F.when(F.col("sls_date_id").isNotNull(), F.col("sls_price"))), F.lit(0))
+        .cast("bigint").alias("dated"),
+        F.coalesce(F.sum("sls_price"), F.lit(0)).cast("bigint").alias("all"),
+    ).select(F.stack(F.lit(2), F.lit("dated"), "dated", F.lit("all"), "all").alias("basis", "expected"))
+    return reports.join(F.broadcast(expected), "basis").select(
+        "report_name",
+        F.coalesce(F.col("report_revenue"), F.lit(0)).cast("bigint").alias("report_revenue"),
+        "expected",
+        (F.coalesce(F.col("report_revenue"), F.lit(0)) == F.col("expected")).alias("passed"),
+    )
