@@ -14,8 +14,17 @@ from pyspark.sql import functions as F
 from salesmart.config import DEFAULT_CONFIG
 from salesmart.functions.product_names import split_name
 from salesmart.operators import quality
-from salesmart.plans import approx, audits, gold, reports
-from salesmart.plans.silver import Star, build_dim_customer, build_star
+from salesmart.plans import approx, audits, gold, reports, warehouse
+from salesmart.session import serving_store, warehouse_root
+from salesmart.sources.storage import TableStore
+from salesmart.plans.silver import (
+    Star,
+    build_dim_customer,
+    build_dim_date,
+    build_dim_product,
+    build_fact_sales,
+    build_star,
+)
 from salesmart.sources.feeds import read_parquet_feeds
 
 
@@ -275,3 +284,51 @@ def approx_customer_revenue_quantiles(spark: SparkSession, feeds_dir: str) -> Da
 def approx_product_heavy_hitters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Best-selling products by dated order count, with counts and shares."""
     return approx.product_heavy_hitters(star_from_feeds(spark, feeds_dir))
+
+
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, warehouse_root(spark))
+
+
+def build_dim_customer_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build the customer dimension, gate it and replace the silver copy; returns the stored rows."""
+    return warehouse.publish_silver(_store(spark), "dim_customer", customer_dimension(spark, feeds_dir))
+
+
+def build_dim_product_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build the product dimension, gate it and replace the silver copy; returns the stored rows."""
+    f = read_parquet_feeds(spark, feeds_dir)
+    dim = build_dim_product(f["crm_products"], f["erp_categories"], DEFAULT_CONFIG)
+    return warehouse.publish_silver(_store(spark), "dim_product", dim)
+
+
+def build_dim_date_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build the calendar, gate it and replace the silver copy (the feeds are not needed)."""
+    return warehouse.publish_silver(_store(spark), "dim_date", build_dim_date(spark, DEFAULT_CONFIG))
+
+
+def build_fact_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build the sales fact against fresh dimensions, gate it and replace the silver copy."""
+    star = star_from_feeds(spark, feeds_dir)
+    return warehouse.publish_silver(_store(spark), "fact_sales", star.fact_sales)
+
+
+def feed_schema_validation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each feed checked for the columns the warehouse jobs need."""
+    return warehouse.feed_schema_validation(spark, read_parquet_feeds(spark, feeds_dir))
+
+
+def publish_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the four silver tables into the serving store, dimensions first."""
+    return warehouse.publish_star(spark, star_from_feeds(spark, feeds_dir), serving_store(spark))
+
+
+def publish_gold_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Register the six gold reports as views and store a copy of each."""
+    return warehouse.publish_gold_views(spark, star_from_feeds(spark, feeds_dir), _store(spark))
+
+
+def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The whole flow from the raw feeds to the gold reports."""
+    settings = warehouse.RefreshSettings(root=warehouse_root(spark) + "/refresh", serving=serving_store(spark))
+    return warehouse.refresh_warehouse(spark, read_parquet_feeds(spark, feeds_dir), settings, DEFAULT_CONFIG)

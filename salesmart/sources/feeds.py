@@ -22,12 +22,15 @@ def read_parquet_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]
     return {name: read_parquet_feed(spark, folder, name) for name in FEEDS}
 
 
-def read_csv_feed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv_feed(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """A CSV export with a header: all columns strings, empty fields NULL, spaces kept.
 
     Without a schema the column names come from the header and every column
     is read as text (no type inference). Rows shorter than the header are
-    padded with NULL and extra fields are dropped.
+    padded with NULL and extra fields are dropped. ``multi_line`` allows
+    quoted values spanning lines (a file is then read by one task).
     """
     reader = (
         spark.read.option("header", True)
@@ -35,7 +38,7 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType | None = No
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
     )
     if schema is not None:
