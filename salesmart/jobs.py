@@ -332,3 +332,8 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The whole flow from the raw feeds to the gold reports."""
     settings = warehouse.RefreshSettings(root=warehouse_root(spark) + "/refresh", serving=serving_store(spark))
     return warehouse.refresh_warehouse(spark, read_parquet_feeds(spark, feeds_dir), settings, DEFAULT_CONFIG)
+
+
+def check_calendar(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The calendar's row count against the days of its range."""
+    return _checks(spark, feeds_dir)["calendar"]

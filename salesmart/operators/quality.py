@@ -17,12 +17,17 @@ from pyspark.sql.types import StringType
 from salesmart.schemas import FOREIGN_KEYS, MAX_TEXT_LENGTH, PRIMARY_KEYS
 
 
+CHECK_SCHEMA = "table_name string, check_name string, violations bigint, passed boolean"
+
+
 class QualityGateError(RuntimeError):
     """A table failed a check and was not written."""
 
 
 def _rows(df: DataFrame, table: str, checks: list[tuple[str, Column]]) -> DataFrame:
     """One aggregate pass over ``df``; one output row per named violation count."""
+    if not checks:
+        return df.sparkSession.createDataFrame([], CHECK_SCHEMA)
     agg = df.agg(*[v.cast("bigint").alias(f"c{i}") for i, (_, v) in enumerate(checks)])
     cells = F.array(*[
         F.struct(F.lit(name).alias("check_name"), F.col(f"c{i}").alias("violations"))
