@@ -183,11 +183,12 @@ def product_name_parse(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue totals of the gold reports checked against the fact table."""
-    return gold.gold_reconciliation(star_from_feeds(spark, feeds_dir))
+    return gold.gold_reconciliation(star_from_feeds(spark, feeds_dir).checkpointed())
 
 
 def _checks(spark: SparkSession, feeds_dir: str) -> dict[str, DataFrame]:
-    return quality.star_checks(star_from_feeds(spark, feeds_dir).tables(), DEFAULT_CONFIG.calendar_days)
+    star = star_from_feeds(spark, feeds_dir).checkpointed()
+    return quality.star_checks(star.tables(), DEFAULT_CONFIG.calendar_days)
 
 
 def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -320,12 +321,14 @@ def feed_schema_validation(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def publish_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load the four silver tables into the serving store, dimensions first."""
-    return warehouse.publish_star(spark, star_from_feeds(spark, feeds_dir), serving_store(spark))
+    star = star_from_feeds(spark, feeds_dir).checkpointed()
+    return warehouse.publish_star(spark, star, serving_store(spark))
 
 
 def publish_gold_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Register the six gold reports as views and store a copy of each."""
-    return warehouse.publish_gold_views(spark, star_from_feeds(spark, feeds_dir), _store(spark))
+    star = star_from_feeds(spark, feeds_dir).checkpointed()
+    return warehouse.publish_gold_views(spark, star, _store(spark))
 
 
 def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -34,20 +34,18 @@ def dated(fact: DataFrame, dim_date: DataFrame, *parts: str) -> DataFrame:
 def by_customer_and_period(star: Star, *parts: str) -> DataFrame:
     """Dated facts summed per customer and calendar period.
 
+    The calendar join is a broadcast (no shuffle), so facts go straight into
+    one aggregation whose partial step runs before the shuffle.
     Columns: ``cst_id``, ``parts``, ``revenue``, ``quantity``, ``orders``.
     """
-    facts = star.fact_sales.groupBy("cst_id", "sls_date_id").agg(
-        F.sum("sls_price").alias("revenue"),
-        F.sum("sls_quantity").alias("quantity"),
-        F.count(F.lit(1)).alias("orders"),
-    )
+    facts = star.fact_sales.select("cst_id", "sls_date_id", "sls_price", "sls_quantity")
     return (
         dated(facts, star.dim_date, *parts)
         .groupBy("cst_id", *parts)
         .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("orders").alias("orders"),
+            F.sum("sls_price").alias("revenue"),
+            F.sum("sls_quantity").alias("quantity"),
+            F.count(F.lit(1)).alias("orders"),
         )
     )
 
@@ -57,18 +55,14 @@ def by_product_and_period(star: Star, *parts: str) -> DataFrame:
 
     Columns: ``prd_id``, ``parts``, ``revenue``, ``quantity``, ``orders``.
     """
-    facts = star.fact_sales.groupBy("prd_id", "sls_date_id").agg(
-        F.sum("sls_price").alias("revenue"),
-        F.sum("sls_quantity").alias("quantity"),
-        F.count(F.lit(1)).alias("orders"),
-    )
+    facts = star.fact_sales.select("prd_id", "sls_date_id", "sls_price", "sls_quantity")
     return (
         dated(facts, star.dim_date, *parts)
         .groupBy("prd_id", *parts)
         .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("orders").alias("orders"),
+            F.sum("sls_price").alias("revenue"),
+            F.sum("sls_quantity").alias("quantity"),
+            F.count(F.lit(1)).alias("orders"),
         )
     )
 

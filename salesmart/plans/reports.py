@@ -115,13 +115,11 @@ def revenue_by_quarter_country(star: Star) -> DataFrame:
 
 def weekend_revenue_by_year(star: Star) -> DataFrame:
     """Yearly orders and revenue on weekend versus weekday order dates."""
-    per_day = star.fact_sales.groupBy("sls_date_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("sls_price").alias("revenue")
-    )
+    facts = star.fact_sales.select("sls_date_id", "sls_price")
     return (
-        dated(per_day, star.dim_date, "year", "is_weekend")
+        dated(facts, star.dim_date, "year", "is_weekend")
         .groupBy("year", "is_weekend")
-        .agg(_sum("orders", "orders"), _sum("revenue", "total_revenue"))
+        .agg(F.count(F.lit(1)).alias("orders"), _sum("sls_price", "total_revenue"))
     )
 
 
@@ -223,11 +221,11 @@ def running_revenue_by_month(star: Star) -> DataFrame:
     The running sum is a window over the monthly rows, one per calendar month
     with sales, so its single partition is bounded by the calendar's length.
     """
-    per_day = star.fact_sales.groupBy("sls_date_id").agg(F.sum("sls_price").alias("revenue"))
+    facts = star.fact_sales.select("sls_date_id", "sls_price")
     monthly = (
-        dated(per_day, star.dim_date, "year", "month")
+        dated(facts, star.dim_date, "year", "month")
         .groupBy("year", "month")
-        .agg(_sum("revenue", "revenue"))
+        .agg(_sum("sls_price", "revenue"))
     )
     upto = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.withColumn(

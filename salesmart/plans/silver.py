@@ -41,6 +41,15 @@ class Star:
     dim_date: DataFrame
     fact_sales: DataFrame
 
+    def checkpointed(self) -> "Star":
+        """The same star with each table written to the checkpoint folder.
+
+        For jobs that read the star many times: each table is computed once,
+        and a lost executor recomputes from the written files, not the feeds.
+        """
+        return Star(*(t.checkpoint(eager=True) for t in
+                      (self.dim_customer, self.dim_product, self.dim_date, self.fact_sales)))
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_customer": self.dim_customer,

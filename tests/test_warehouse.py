@@ -102,3 +102,14 @@ def test_csv_landing_keeps_text(spark):
 
     rows = [tuple(r) for r in read_csv_feed(spark, path).collect()]
     assert rows == [(None, "Q ", "x"), ("short", None, None), ("1", "2", "3")]
+
+
+def test_publish_star_to_catalog_tables(spark):
+    from salesmart.sources.serving import CatalogStore
+
+    target = CatalogStore(f"serving_{uuid.uuid4().hex[:8]}")
+    star = _tiny_star(spark)
+    first = {r.table_name: r.rows for r in warehouse.publish_star(spark, star, target).collect()}
+    again = {r.table_name: r.rows for r in warehouse.publish_star(spark, star, target).collect()}
+    assert first == again == {"dim_customer": 1, "dim_date": 1, "dim_product": 1, "fact_sales": 1}
+    assert spark.table(f"{target.database}.dim_customer").schema["full_name"].dataType.typeName() in ("string", "varchar")
