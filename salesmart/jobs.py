@@ -25,17 +25,17 @@ from salesmart.plans.silver import (
     build_fact_sales,
     build_star,
 )
-from salesmart.sources.feeds import read_parquet_feeds
+from salesmart.sources.feeds import read_parquet_feeds, read_warehouse_feeds
 
 
 def star_from_feeds(spark: SparkSession, feeds_dir: str) -> Star:
     """The silver star built from a folder of raw feeds."""
-    return build_star(read_parquet_feeds(spark, feeds_dir), spark, DEFAULT_CONFIG)
+    return build_star(read_warehouse_feeds(spark, feeds_dir), spark, DEFAULT_CONFIG)
 
 
 def customer_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The customer dimension built from a folder of raw feeds."""
-    feeds = read_parquet_feeds(spark, feeds_dir)
+    feeds = read_warehouse_feeds(spark, feeds_dir)
     return build_dim_customer(
         feeds["crm_customers"], feeds["erp_customers"], feeds["erp_locations"], DEFAULT_CONFIG
     )
@@ -223,7 +223,7 @@ def star_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def customer_merge_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """CRM customer rows counted by the merge rule that dropped them, or kept."""
-    f = read_parquet_feeds(spark, feeds_dir)
+    f = read_warehouse_feeds(spark, feeds_dir)
     return audits.customer_merge_rejects(
         f["crm_customers"], f["erp_customers"], f["erp_locations"], DEFAULT_CONFIG
     )
@@ -231,14 +231,14 @@ def customer_merge_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def product_category_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each raw product row with the reason it was dropped, or kept."""
-    f = read_parquet_feeds(spark, feeds_dir)
+    f = read_warehouse_feeds(spark, feeds_dir)
     return audits.product_category_rejects(f["crm_products"], f["erp_categories"], DEFAULT_CONFIG)
 
 
 def sales_match_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sales lines and orders counted by outcome."""
     star = star_from_feeds(spark, feeds_dir)
-    sales = read_parquet_feeds(spark, feeds_dir)["crm_sales"]
+    sales = read_warehouse_feeds(spark, feeds_dir)["crm_sales"]
     return audits.sales_match_rejects(sales, star.dim_customer, star.dim_product, DEFAULT_CONFIG)
 
 
@@ -298,7 +298,7 @@ def build_dim_customer_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def build_dim_product_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Build the product dimension, gate it and replace the silver copy; returns the stored rows."""
-    f = read_parquet_feeds(spark, feeds_dir)
+    f = read_warehouse_feeds(spark, feeds_dir)
     dim = build_dim_product(f["crm_products"], f["erp_categories"], DEFAULT_CONFIG)
     return warehouse.publish_silver(_store(spark), "dim_product", dim)
 

@@ -15,3 +15,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast ``df`` when a caller has proven it small, else leave it to a shuffle join."""
+    return F.broadcast(df) if small else df

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_CONFIG, WarehouseConfig
 from salesmart.functions.cleaning import category_id, recode
-from salesmart.operators.broadcast import broadcast_if_small
+from salesmart.operators.broadcast import broadcast_if_small, broadcast_when, fits
 from salesmart.plans.silver import (
     crm_customer_candidates,
     dim_customer_candidates,
@@ -80,11 +80,11 @@ def product_category_rejects(
     products: DataFrame, erp_categories: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each raw product row with the reason it was dropped, or 'kept' for dimension rows."""
-    cat_state = broadcast_if_small(
+    cat_state = broadcast_when(
         erp_categories.groupBy(F.translate("ID", "_", "-").alias("cat_id")).agg(
             F.max(F.col("CAT").isNotNull()).alias("_named")
         ),
-        cfg.broadcast_max_rows,
+        fits(erp_categories, cfg.broadcast_max_rows),
     )
     kept = (
         keep_survivor(

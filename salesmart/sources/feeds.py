@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from salesmart.schemas import BRONZE_PATHS, FEEDS
+from salesmart.schemas import BRONZE_PATHS, FEEDS, REQUIRED_FEED_COLUMNS
 
 
 def read_parquet_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,10 +18,27 @@ def read_parquet_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_parquet_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All six feeds from a folder of ``<name>.parquet`` tables."""
+    """All six feeds from a folder of ``<name>.parquet`` tables, every column they hold."""
     return {name: read_parquet_feed(spark, folder, name) for name in FEEDS}
 
 
+def text_schema(names) -> StructType:
+    return StructType([StructField(n, StringType(), True) for n in names])
+
+
+def read_warehouse_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The columns the warehouse jobs use, read under a declared all-text schema.
+
+    Declaring the schema skips footer sampling when the job is planned and
+    reads only the needed columns.
+    """
+    root = folder.rstrip("/")
+    return {
+        name: spark.read.schema(text_schema(REQUIRED_FEED_COLUMNS[name])).parquet(f"{root}/{name}.parquet")
+        for name in FEEDS
+    }
+
+
 def read_csv_feed(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
 ) -> DataFrame:

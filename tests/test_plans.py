@@ -1,11 +1,17 @@
 """Physical plans: no cartesian products, no Python UDFs, pre-shuffle limits on top-k ranks."""
 
+import contextlib
+import io
+
 from salesmart import jobs
 from salesmart.plans import reports
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_fact_build_has_no_cartesian_or_nested_loop(spark, feeds_dir):
@@ -22,9 +28,8 @@ def test_no_python_udf_in_reports(spark, feeds_dir):
 
 
 def test_global_rank_is_not_a_single_partition_window(spark, feeds_dir):
-    df = jobs.potential_customer(spark, feeds_dir)
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert "RangePartitioning" in _plan(df) or "repartitionByRange" in plan.lower() or "Exchange rangepartitioning" in _plan(df).lower()
+    plan = _plan(jobs.potential_customer(spark, feeds_dir))
+    assert "rangepartitioning" in plan.lower()
 
 
 def test_top_k_limits_before_the_shuffle(spark, feeds_dir):
