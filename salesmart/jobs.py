@@ -186,39 +186,39 @@ def gold_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return gold.gold_reconciliation(star_from_feeds(spark, feeds_dir).checkpointed())
 
 
-def _checks(spark: SparkSession, feeds_dir: str) -> dict[str, DataFrame]:
+def _star_checks(spark: SparkSession, feeds_dir: str) -> dict[str, DataFrame]:
     star = star_from_feeds(spark, feeds_dir).checkpointed()
     return quality.star_checks(star.tables(), DEFAULT_CONFIG.calendar_days)
 
 
 def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """NULL keys in each silver table."""
-    return _checks(spark, feeds_dir)["not_null"]
+    return _star_checks(spark, feeds_dir)["not_null"]
 
 
 def check_not_empty(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Whether each silver table has rows."""
-    return _checks(spark, feeds_dir)["not_empty"]
+    return _star_checks(spark, feeds_dir)["not_empty"]
 
 
 def check_primary_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """NULL or repeated primary keys in the four silver tables."""
-    return _checks(spark, feeds_dir)["primary_key"]
+    return _star_checks(spark, feeds_dir)["primary_key"]
 
 
 def check_foreign_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Fact rows whose customer, product or date key has no dimension row."""
-    return _checks(spark, feeds_dir)["foreign_key"]
+    return _star_checks(spark, feeds_dir)["foreign_key"]
 
 
 def check_column_fit(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Text values too long for the serving columns."""
-    return _checks(spark, feeds_dir)["column_fit"]
+    return _star_checks(spark, feeds_dir)["column_fit"]
 
 
 def star_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every key, emptiness, calendar, reference and size check of the star together."""
-    return quality.union_all(list(_checks(spark, feeds_dir).values()))
+    return quality.union_all(list(_star_checks(spark, feeds_dir).values()))
 
 
 def customer_merge_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -339,4 +339,4 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def check_calendar(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The calendar's row count against the days of its range."""
-    return _checks(spark, feeds_dir)["calendar"]
+    return _star_checks(spark, feeds_dir)["calendar"]

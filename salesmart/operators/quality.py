@@ -87,14 +87,14 @@ def foreign_key_check(
     return _rows(orphans, table, [(f"foreign_key:{fk}", F.coalesce(F.sum("n"), F.lit(0)))])
 
 
-def table_checks(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Not-NULL key, not empty and column fits of one table, in one pass."""
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    checks = [
-        (f"not_null:{key}", F.count_if(F.col(key).isNull())),
-        ("not_empty", F.when(F.count(F.lit(1)) == 0, 1).otherwise(0)),
-        *[(f"fits:{c}", F.count_if(F.length(c) > MAX_TEXT_LENGTH)) for c in text_cols],
-    ]
+def key_checks(df: DataFrame, table: str, key: str | None, calendar_days: int | None = None) -> DataFrame:
+    """Not-NULL key (when ``key`` is given), not empty and, for a calendar, its length: one pass."""
+    checks = []
+    if key is not None:
+        checks.append((f"not_null:{key}", F.count_if(F.col(key).isNull())))
+    checks.append(("not_empty", F.when(F.count(F.lit(1)) == 0, 1).otherwise(0)))
+    if calendar_days is not None:
+        checks.append(("calendar", F.abs(F.count(F.lit(1)) - F.lit(calendar_days))))
     return _rows(df, table, checks)
 
 
