@@ -22,7 +22,6 @@ from salesmart.plans.silver import (
     build_dim_customer,
     build_dim_date,
     build_dim_product,
-    build_fact_sales,
     build_star,
 )
 from salesmart.sources.feeds import read_parquet_feeds, read_warehouse_feeds

@@ -17,7 +17,6 @@ from salesmart.functions.cleaning import category_id, recode
 from salesmart.operators.broadcast import broadcast_if_small, broadcast_when, fits
 from salesmart.plans.silver import (
     crm_customer_candidates,
-    dim_customer_candidates,
     dim_product_candidates,
     erp_customer_keys,
     erp_location_keys,
