@@ -62,7 +62,8 @@ class SalesFactSink:
 
     The fact and each report are whole-table replaces in ``store``; the raw
     lines of every batch are kept under ``stream/lines/batch=<id>`` so the
-    reject counts can be derived from everything seen.
+    reject counts can be derived from everything seen (and, with
+    ``track_rejects``, refreshed after every batch).
     """
 
     def __init__(
@@ -71,11 +72,13 @@ class SalesFactSink:
         star: Star,
         reports: Mapping[str, Callable[[Star], DataFrame]] | None = None,
         cfg: WarehouseConfig = DEFAULT_CONFIG,
+        track_rejects: bool = False,
     ):
         self.store = store
         self.star = star
         self.reports = dict(reports or {})
         self.cfg = cfg
+        self.track_rejects = track_rejects
 
     def lines_path(self) -> str:
         return self.store.path("stream/lines")
@@ -96,6 +99,8 @@ class SalesFactSink:
         star = self.current_star()
         for name, report in self.reports.items():
             self.store.replace(f"stream/{name}", report(star))
+        if self.track_rejects:
+            self.store.replace("stream/reject_counts", self.reject_counts())
 
     def start(self, spark: SparkSession, landing_dir: str, checkpoint: str) -> StreamingQuery:
         """Process the files that have landed, then stop; call again to continue."""
