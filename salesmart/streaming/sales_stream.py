@@ -6,27 +6,27 @@ data. Progress lives in the query's checkpoint folder: a stopped stream
 restarted with the same checkpoint continues with the first unprocessed file.
 
 ``ingest_sales_stream`` appends raw lines to the bronze sales table through
-the exactly-once Parquet file sink. ``SalesFactSink`` is a ``foreachBatch``
-sink that keeps the sales fact (and any reports over it) current: each
-micro-batch is written under its batch id and merged into the fact with the
-survivor rule, an idempotent merge, so replaying a batch after a failure
-changes nothing.
+the exactly-once Parquet file sink. ``SalesFactStream`` keeps the sales fact
+current with a stateful streaming aggregation (see its docstring).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from salesmart.config import DEFAULT_CONFIG, WarehouseConfig
 from salesmart.plans.audits import reason_counts
-from salesmart.plans.incremental import FACT_COLUMNS, append_sales
-from salesmart.plans.silver import Star
+from salesmart.operators.survivor import keep_survivor
+from salesmart.plans.silver import Star, fact_columns, matched_sales, sales_order, surviving_lines
 from salesmart.schemas import FACT_SALES, SALES_FEED_SCHEMA
-from salesmart.sources.storage import TableStore
+
+# Columns of a matched sales line, as the survivor rule and the fact need them.
+LINE_COLUMNS = ["sls_ord_num", "prd_id", "cst_id", "sls_quantity", "prd_cost", "prd_start_dt"]
 
 
 def sales_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,73 +57,92 @@ def ingest_sales_stream(
     )
 
 
-class SalesFactSink:
-    """``foreachBatch`` sink that merges arriving lines into the fact and refreshes reports.
+class SalesFactStream:
+    """The sales fact maintained by a stateful streaming aggregation.
+
+    Arriving lines are matched against the (static) dimensions and reduced to
+    their best line per order number by a streaming ``min`` of the survivor
+    ordering, whose state lives in the query's checkpointed state store. In
+    update mode each micro-batch emits only the orders it touched; a
+    ``foreachBatch`` sink writes them under ``fact_changes/batch=<id>``
+    (overwritten on a replay, so each batch lands once). The current fact is
+    the survivor of the change log, because an order's best line only ever
+    improves, and the reports are computed from it when read. A micro-batch
+    therefore costs time proportional to the batch, not to the fact.
 
-    The fact and each report are whole-table replaces in ``store``; the raw
-    lines of every batch are kept under ``stream/lines/batch=<id>`` so the
-    reject counts can be derived from everything seen (and, with
-    ``track_rejects``, refreshed after every batch).
+    A second query lands the raw lines through the exactly-once Parquet file
+    sink, for the reject counts.
     """
 
-    def __init__(
-        self,
-        store: TableStore,
-        star: Star,
-        reports: Mapping[str, Callable[[Star], DataFrame]] | None = None,
-        cfg: WarehouseConfig = DEFAULT_CONFIG,
-        track_rejects: bool = False,
-    ):
-        self.store = store
-        self.star = star
-        self.reports = dict(reports or {})
+    def __init__(self, spark: SparkSession, root: str, dim_customer: DataFrame, dim_product: DataFrame,
+                 dim_date: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.dim_customer = dim_customer
+        self.dim_product = dim_product
+        self.dim_date = dim_date
         self.cfg = cfg
-        self.track_rejects = track_rejects
 
+    @property
+    def changes_path(self) -> str:
+        return f"{self.root}/fact_changes"
+
+    @property
     def lines_path(self) -> str:
-        return self.store.path("stream/lines")
+        return f"{self.root}/lines"
+
+    def _write_changes(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
+
+    def start(self, landing_dir: str, checkpoint_root: str) -> list[StreamingQuery]:
+        """Process the files that have landed, then stop; start again later to continue."""
+        root = checkpoint_root.rstrip("/")
+        lines = ingest_sales_stream(self.spark, landing_dir, self.lines_path, f"{root}/lines")
+        matched = matched_sales(sales_file_stream(self.spark, landing_dir), self.dim_customer,
+                                self.dim_product, self.cfg)
+        best = surviving_lines(matched).drop("_order")
+        fact = (
+            best.writeStream.outputMode("update")
+            .foreachBatch(self._write_changes)
+            .option("checkpointLocation", f"{root}/fact")
+            .trigger(availableNow=True)
+            .start()
+        )
+        return [lines, fact]
+
+    def run_available(self, landing_dir: str, checkpoint_root: str) -> None:
+        for query in self.start(landing_dir, checkpoint_root):
+            query.awaitTermination()
 
     def current_fact(self) -> DataFrame:
-        if self.store.exists("stream/fact_sales"):
-            return self.store.read("stream/fact_sales")
-        return self.store.spark.createDataFrame([], FACT_SALES)
+        """The fact as of the last processed batch."""
+        try:
+            changes = self.spark.read.parquet(self.changes_path).drop("batch")
+        except AnalysisException:
+            return self.spark.createDataFrame([], FACT_SALES)
+        return keep_survivor(changes, ["sls_ord_num"], sales_order(), LINE_COLUMNS).select(
+            *fact_columns(self.cfg)
+        )
 
     def current_star(self) -> Star:
-        return Star(self.star.dim_customer, self.star.dim_product, self.star.dim_date, self.current_fact())
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.lines_path()}/batch={batch_id}")
-        lines = self.store.spark.read.parquet(f"{self.lines_path()}/batch={batch_id}")
-        merged = append_sales(self.current_fact(), lines, self.star.dim_customer, self.star.dim_product, self.cfg)
-        self.store.replace("stream/fact_sales", merged.select(*FACT_COLUMNS))
-        star = self.current_star()
-        for name, report in self.reports.items():
-            self.store.replace(f"stream/{name}", report(star))
-        if self.track_rejects:
-            self.store.replace("stream/reject_counts", self.reject_counts())
-
-    def start(self, spark: SparkSession, landing_dir: str, checkpoint: str) -> StreamingQuery:
-        """Process the files that have landed, then stop; call again to continue."""
-        return (
-            sales_file_stream(spark, landing_dir)
-            .writeStream.foreachBatch(self)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        return Star(self.dim_customer, self.dim_product, self.dim_date, self.current_fact())
+
+    def report(self, report: Callable[[Star], DataFrame]) -> DataFrame:
+        """A star report over the current fact."""
+        return report(self.current_star())
 
     def seen_lines(self) -> DataFrame:
-        """Every line processed so far (each batch once)."""
-        return self.store.spark.read.schema(SALES_FEED_SCHEMA).parquet(self.lines_path())
+        """Every line landed so far (each once)."""
+        return self.spark.read.schema(SALES_FEED_SCHEMA).parquet(self.lines_path)
 
     def reject_counts(self) -> DataFrame:
         """Lines seen so far by outcome, as the batch audit counts them."""
         customers = (
-            self.star.dim_customer.select(F.col("cst_id").cast("string").alias("sls_cust_id"))
+            self.dim_customer.select(F.col("cst_id").cast("string").alias("sls_cust_id"))
             .distinct().withColumn("_cust", F.lit(True))
         )
         products = F.broadcast(
-            self.star.dim_product.select(F.col("prd_key").alias("sls_prd_key")).distinct()
+            self.dim_product.select(F.col("prd_key").alias("sls_prd_key")).distinct()
             .withColumn("_prod", F.lit(True))
         )
         lines = (
