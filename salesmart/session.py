@@ -3,7 +3,9 @@
 salesmart.warehouse.root   root URI of the bronze, silver and gold tables
                            (default: ``<spark.sql.warehouse.dir>/salesmart``)
 salesmart.serving.url      JDBC URL of the serving store (default: a private
-                           in-process Derby database, fresh for each run)
+                           in-memory Derby database, fresh for each run; it lives
+                           in the driver's JVM, so the default suits local mode
+                           only and a cluster must name a real database)
 """
 
 from __future__ import annotations
