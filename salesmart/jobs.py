@@ -339,3 +339,8 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def check_calendar(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The calendar's row count against the days of its range."""
     return _star_checks(spark, feeds_dir)["calendar"]
+
+
+def sales_amount_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Raw sales lines by whether their amount agrees with price times quantity."""
+    return audits.sales_amount_audit(read_parquet_feeds(spark, feeds_dir)["crm_sales"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_CONFIG, WarehouseConfig
-from salesmart.functions.cleaning import category_id, recode
+from salesmart.functions.cleaning import WHOLE_NUMBER_PATTERN, category_id, recode, to_int
 from salesmart.operators.broadcast import broadcast_if_small, broadcast_when, fits
 from salesmart.plans.silver import (
     crm_customer_candidates,
@@ -288,3 +288,26 @@ def approx_feed_distinct_counts(feeds: Mapping[str, DataFrame], rsd: float = 0.0
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sales_amount_audit(sales: DataFrame) -> DataFrame:
+    """Raw sales lines by whether their amount agrees with price times quantity.
+
+    Outcome of each line, the first that applies: 'no_amount' (amount NULL or
+    not a whole number), 'no_price_or_quantity' (price or quantity NULL or not
+    a whole 32-bit number), 'mismatch' (amount differs from price × quantity,
+    computed in 64 bits), else 'ok'. One row per outcome: lines and distinct
+    non-NULL order numbers.
+    """
+    amount = F.when(F.col("sls_sales").rlike(WHOLE_NUMBER_PATTERN), F.col("sls_sales").try_cast("bigint"))
+    price, qty = to_int(F.col("sls_price")), to_int(F.col("sls_quantity"))
+    outcome = (
+        F.when(amount.isNull(), "no_amount")
+        .when(price.isNull() | qty.isNull(), "no_price_or_quantity")
+        .when(amount != price.cast("bigint") * qty.cast("bigint"), "mismatch")
+        .otherwise("ok")
+    )
+    return (
+        sales.groupBy(outcome.alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("sls_ord_num").alias("orders"))
+    )
