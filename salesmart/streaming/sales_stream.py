@@ -17,11 +17,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from salesmart.config import DEFAULT_CONFIG, WarehouseConfig
-from salesmart.plans.audits import reason_counts
 from salesmart.operators.survivor import keep_survivor
+from salesmart.plans.audits import reason_counts
 from salesmart.plans.silver import Star, fact_columns, matched_sales, sales_order, surviving_lines
 from salesmart.schemas import FACT_SALES, SALES_FEED_SCHEMA
 
