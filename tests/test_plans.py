@@ -29,7 +29,7 @@ def test_no_python_udf_in_reports(spark, feeds_dir):
 
 def test_global_rank_is_not_a_single_partition_window(spark, feeds_dir):
     plan = _plan(jobs.potential_customer(spark, feeds_dir))
-    assert "rangepartitioning" in plan.lower()
+    assert "hashpartitioning(_slice" in plan.replace(" ", "")
 
 
 def test_top_k_limits_before_the_shuffle(spark, feeds_dir):
