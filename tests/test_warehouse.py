@@ -113,3 +113,17 @@ def test_publish_star_to_catalog_tables(spark):
     again = {r.table_name: r.rows for r in warehouse.publish_star(spark, star, target).collect()}
     assert first == again == {"dim_customer": 1, "dim_date": 1, "dim_product": 1, "fact_sales": 1}
     assert spark.table(f"{target.database}.dim_customer").schema["full_name"].dataType.typeName() in ("string", "varchar")
+
+
+def test_gold_views_equal_stored_copies(spark, small_dir):
+    from salesmart.jobs import star_from_feeds
+    from salesmart.plans import gold
+
+    store = _store(spark)
+    star = star_from_feeds(spark, small_dir)
+    counts = {r.view_name: r.rows for r in warehouse.publish_gold_views(spark, star, store).collect()}
+    assert set(counts) == set(gold.GOLD_REPORTS)
+    for name in gold.GOLD_REPORTS:
+        view = [tuple(r) for r in spark.table(name).collect()]
+        stored = [tuple(r) for r in store.read(f"gold/{name}").collect()]
+        assert sorted(map(repr, view)) == sorted(map(repr, stored)) and len(view) == counts[name]
