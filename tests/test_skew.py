@@ -18,8 +18,9 @@ SKEW_SETTINGS = {
 
 
 def _with_hot_customer(feeds):
-    # Every third sales line is moved to one existing customer id, made up for the test.
-    sales = feeds["crm_sales"]
+    # Every third sales line is moved to one existing customer id, made up for the test;
+    # the lines are spread over several tasks so a hot partition can be split.
+    sales = feeds["crm_sales"].repartition(8)
     hot = F.when(F.abs(F.xxhash64("sls_ord_num", "sls_prd_key")) % 3 == 0, F.lit("11000"))
     return {**feeds, "crm_sales": sales.withColumn("sls_cust_id", F.coalesce(hot, F.col("sls_cust_id")))}
 
@@ -30,7 +31,9 @@ def _collect(spark, feeds, settings):
         for k, v in settings.items():
             spark.conf.set(k, v)
         star = build_star(feeds, spark)
-        return star.fact_sales.collect(), gold.sales_by_region(star).collect()
+        fact = star.fact_sales.collect()
+        plan = star.fact_sales._jdf.queryExecution().executedPlan().toString()
+        return fact, gold.sales_by_region(star).collect(), plan
     finally:
         for k, v in old.items():
             if v is None:
@@ -41,8 +44,9 @@ def _collect(spark, feeds, settings):
 
 def test_hot_customer_gives_the_same_results(spark, small_dir):
     feeds = _with_hot_customer(read_warehouse_feeds(spark, small_dir))
-    split_fact, split_region = _collect(spark, feeds, SKEW_SETTINGS)
-    plain_fact, plain_region = _collect(spark, feeds, {"spark.sql.adaptive.enabled": "false"})
+    split_fact, split_region, plan = _collect(spark, feeds, SKEW_SETTINGS)
+    plain_fact, plain_region, _ = _collect(spark, feeds, {"spark.sql.adaptive.enabled": "false"})
+    assert "SortMergeJoin(skew=true)" in plan
     assert_same_rows(split_fact, [tuple(r) for r in plain_fact], "fact")
     assert_same_rows(split_region, [tuple(r) for r in plain_region], "sales_by_region")
     hot = sum(1 for r in split_fact if r["cst_id"] == 11000)
