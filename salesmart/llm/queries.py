@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.ngram_join import similar_documents
+from salesmart.llm.quality_votes import judge_quality
 from salesmart.llm.repeated_bytes import remove_repeats
+from salesmart.llm.token_counts import count_tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +26,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the 100-byte strings that occur earlier in the corpus."""
     cut = remove_repeats(table(spark, folder, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and quality verdict of every document."""
+    return judge_quality(table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a context of 2048."""
+    counts = count_tokens(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
