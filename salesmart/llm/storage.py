@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -12,3 +14,13 @@ def saved(df: DataFrame) -> DataFrame:
     a silent fallback would repeat the work of every earlier step.
     """
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written as a Parquet table of their own under spark.checkpoint.dir."""
+    root = df.sparkSession.sparkContext.getCheckpointDir()
+    if root is None:
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
