@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
+from salesmart.llm.prefilter import split_by_keys
 from salesmart.llm.storage import saved
 from salesmart.llm.text_arrays import U64, mix, shingle_sets
 
@@ -28,6 +29,7 @@ SPARSE = 2
 #: Text of one side of a comparison block.
 BLOCK_BYTES = 8 << 20
 _SKETCH_WORDS = 64
+SIGNED_AT_ONCE = 500
 
 
 def size_bands(percent: int, largest: int = 1 << 31) -> np.ndarray:
@@ -63,26 +65,42 @@ def set_signatures(items: np.ndarray, bands: np.ndarray, percent: int) -> np.nda
     return np.concatenate(out)
 
 
-def _describe(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Set size, set hash and signatures; a set that repeats within a batch gives its signatures once."""
+def _set_key(items: np.ndarray) -> tuple[int, int]:
+    """A 128-bit hash of a set."""
+    return int(mix(items + U64(7)).sum()), int(mix(items ^ U64(0xA5A5A5A5A5A5A5A5)).sum())
+
+
+def _describe(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Size and hash of each document's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(len(items), *_set_key(items)) for items in shingle_sets(batch.column(1), words)]
+            sizes, one, two = np.array(sets, U64).reshape(-1, 3).T.copy().view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(one), pa.array(two)], ["node", "n_shingles", "key_a", "key_b"])
+
+    return run
+
+
+def _sign(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each signature; a set that repeats within a batch gives its signatures once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = size_bands(percent)
         for batch in batches:
-            sizes, keys, signs, seen = [], [], [], set()
-            for items in shingle_sets(batch.column(1), words):
-                key = (int(mix(items + U64(7)).sum()), int(mix(items ^ U64(0xA5A5A5A5A5A5A5A5)).sum()))
-                sizes.append(len(items))
-                keys.append(key)
-                signs.append(set_signatures(items, bands, percent) if len(items) and key not in seen else items[:0])
+            seen, nodes, signs = set(), [], []
+            for node, items in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words), strict=True):
+                key = _set_key(items)
+                if node is None or not len(items) or key in seen:
+                    continue
                 seen.add(key)
-            both = np.array(keys, U64).reshape(-1, 2).view(np.int64)
-            counts = np.concatenate([[0], np.cumsum([len(s) for s in signs])]).astype(np.int32)
-            values = np.concatenate([*signs, np.zeros(0, U64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]), pa.ListArray.from_arrays(pa.array(counts), pa.array(values))],
-                ["node", "n_shingles", "key_a", "key_b", "signatures"],
-            )
+                signs.append(set_signatures(items, bands, percent))
+                nodes.append(np.full(len(signs[-1]), node))
+                if len(signs) == SIGNED_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(signs).view(np.int64))], ["node", "signature"])
+                    nodes, signs = [], []
+            if signs:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(signs).view(np.int64))], ["node", "signature"])
 
     return run
 
@@ -126,7 +144,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     id count as one node. A null id stays unlinked, with a null component_id.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    described = saved(texts.mapInArrow(_describe(words, percent), "node long, n_shingles long, key_a long, key_b long, signatures array<long>"))
+    described = saved(texts.mapInArrow(_describe(words), "node long, n_shingles long, key_a long, key_b long"))
     same = ["n_shingles", "key_a", "key_b"]
     sets = described.where("node is not null and n_shingles > 0")
     first = sets.groupBy(*same).agg(F.min("node").alias("first"))
@@ -134,7 +152,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     by_sign = Window.partitionBy("signature").orderBy("node")
     pairs = (
-        sets.select("node", F.explode("signatures").alias("signature"))
+        texts.mapInArrow(_sign(words, percent), "node long, signature long")
         .select("node", F.lag("node").over(by_sign).alias("other"))
         .where("other is not null and node != other")
         .distinct()
@@ -143,7 +161,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     right = copies.select(F.col("node").alias("other"), F.col("first").alias("b"))
     chains = components(pairs.join(left, "node").join(right, "other").select(F.col("a").alias("node"), F.col("b").alias("other")))
 
-    sized = saved(texts.join(chains, "node").dropDuplicates(["node"]))
+    likely, _ = split_by_keys(texts, chains, "node")
+    sized = saved(likely.join(chains, "node").dropDuplicates(["node"]))
     blocks = sized.groupBy("component").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     split = (

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.prefilter import split_by_keys
 from salesmart.llm.storage import saved
 from salesmart.llm.text_arrays import _BYTE_CODES, U64, column_bytes, mix, slices
 
@@ -259,15 +260,17 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     open_runs = judged.where("not copied").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
     repeats = (
-        listed.join(open_runs, "doc_id")
+        split_by_keys(listed, open_runs, "doc_id")[0].join(open_runs, "doc_id")
         .mapInArrow(_contexts(length), "anchor long, doc_id long, start int, context binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_repeats(length), "doc_id long, start int, windows int")
     )
-    covered = (
+    covered = saved(
         judged.where("copied").select("doc_id", "start", F.col("windows").cast("int").alias("windows")).unionByName(repeats)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     )
-    return texts.join(covered, "doc_id", "left").mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    likely, untouched = split_by_keys(texts, covered, "doc_id")
+    whole = untouched.withColumn("runs", F.lit(None).cast(covered.schema["runs"].dataType))
+    return likely.join(covered, "doc_id", "left").unionByName(whole).mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
