@@ -26,8 +26,8 @@ from salesmart.llm.text_arrays import U64, mix, shingle_sets
 
 #: A part with fewer elements is matched only together with another such part.
 SPARSE = 2
-#: Text of one side of a comparison block.
-BLOCK_BYTES = 8 << 20
+#: Shingles on one side of a comparison block, about 10 MB of text.
+BLOCK_SHINGLES = 1 << 20
 _SKETCH_WORDS = 64
 SIGNED_AT_ONCE = 500
 
@@ -161,13 +161,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     right = copies.select(F.col("node").alias("other"), F.col("first").alias("b"))
     chains = components(pairs.join(left, "node").join(right, "other").select(F.col("a").alias("node"), F.col("b").alias("other")))
 
-    likely, _ = split_by_keys(texts, chains, "node")
-    sized = saved(likely.join(chains, "node").dropDuplicates(["node"]))
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    sizes = sets.groupBy("node").agg(F.max("n_shingles").alias("size")).join(chains, "node")
+    blocks = sizes.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    placed = saved(chains.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    likely, _ = split_by_keys(texts, placed, "node")
     split = (
-        sized.join(blocks, "component")
-        .withColumn("own", own)
+        likely.join(placed, "node")
         .withColumn("beside", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("component", F.least("own", "beside").alias("one"), F.greatest("own", "beside").alias("two"), "node", "text")
     )

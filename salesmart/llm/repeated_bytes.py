@@ -33,13 +33,16 @@ CHUNK_BYTES = 1 << 20
 STEP = 4
 
 
+_FACTORS = dict(zip((1, 2, 4, 8, 16), np.random.default_rng(5).integers(1, 2**63, 5, dtype=U64) | U64(1), strict=True))
+
+
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the 32 bytes from each position, built by doubling."""
     out, width = _BYTE_CODES[data], 1
     while width < ANCHOR:
-        out = mix(out[:-width] * U64(2 * width + 1) + out[width:])
+        out = out[:-width] * _FACTORS[width] + out[width:]
         width *= 2
-    return out
+    return mix(out)
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -136,7 +139,7 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     letters = key[:size] >> U64(64 - 8 * STEP)
     known, key = 8, key[:size]
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(size, np.int64)
         ranked = key[order]
         rank[order] = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
@@ -147,13 +150,13 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
         key, known = (rank * (size + 1) + later).astype(U64), 2 * known
     place = np.empty(size + 1, np.int32)
     place[order] = np.arange(size)
-    place[size] = -1
+    place[size] = size
     forward = place[np.minimum(order + STEP, size)]
     border = np.ones(size, bool)
-    border[1:] = (letters[order][1:] != letters[order][:-1]) | (forward[1:] < 0) | (forward[:-1] < 0)
+    border[1:] = letters[order][1:] != letters[order][:-1]
     inside = np.flatnonzero(~border)
     for _ in range(STEP, length, STEP):
-        interval = np.cumsum(border, dtype=np.int32)
+        interval = np.append(np.cumsum(border, dtype=np.int32), np.int32(0))  # the end of the text is like no suffix
         parted = interval[forward[inside]] != interval[forward[inside - 1]]
         border[inside[parted]] = True
         inside = inside[~parted]
