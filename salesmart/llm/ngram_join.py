@@ -24,8 +24,8 @@ from salesmart.llm.prefilter import split_by_keys
 from salesmart.llm.storage import saved
 from salesmart.llm.text_arrays import U64, mix, shingle_sets
 
-#: A part with fewer elements is matched only together with another such part.
-SPARSE = 2
+#: Bits of a signature that name its band. The rest is a hash.
+BAND_BITS = 8
 #: Shingles on one side of a comparison block, about 10 MB of text.
 BLOCK_SHINGLES = 1 << 20
 _SKETCH_WORDS = 64
@@ -45,6 +45,11 @@ def most_different(total: int, percent: int) -> int:
     return total * (100 - percent) // (100 + percent)
 
 
+def sparse_below(parts: int) -> int:
+    """Parts with fewer elements are matched only together with another such part; large sets have too many for that."""
+    return 3 if parts <= 48 else 2
+
+
 def set_signatures(items: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set of hashes, for its own band and for the next, which smaller sets also join."""
     band = int(np.searchsorted(bands, len(items), "right")) - 1
@@ -56,12 +61,12 @@ def set_signatures(items: np.ndarray, bands: np.ndarray, percent: int) -> np.nda
         cuts = (np.arange(1, parts) / parts * 2.0**64).astype(U64)
         at = np.concatenate([[0], np.searchsorted(items, cuts), [len(items)]])
         signs = mix(sums[at[1:]] - sums[at[:-1]] + np.arange(parts, dtype=U64) * U64(0x9E3779B97F4A7C15) + U64(tag << 40))
-        dense = np.diff(at) >= SPARSE
-        out.append(signs[dense])
+        dense = np.diff(at) >= sparse_below(parts)
+        out.append(signs[dense] << U64(BAND_BITS) | U64(tag))
         sparse = signs[~dense]
         if len(sparse) > 1:
             one, two = np.triu_indices(len(sparse), 1)
-            out.append(mix(sparse[one] * U64(3) + sparse[two]))
+            out.append(mix(sparse[one] * U64(3) + sparse[two]) << U64(BAND_BITS) | U64(tag))
     return np.concatenate(out)
 
 
@@ -153,13 +158,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     by_sign = Window.partitionBy("signature").orderBy("node")
     pairs = (
         texts.mapInArrow(_sign(words, percent), "node long, signature long")
-        .select("node", F.lag("node").over(by_sign).alias("other"))
+        .select("node", F.lag("node").over(by_sign).alias("other"), F.col("signature").bitwiseAND((1 << BAND_BITS) - 1).alias("band"))
         .where("other is not null and node != other")
         .distinct()
     )
     left = copies.select("node", F.col("first").alias("a"))
     right = copies.select(F.col("node").alias("other"), F.col("first").alias("b"))
-    chains = components(pairs.join(left, "node").join(right, "other").select(F.col("a").alias("node"), F.col("b").alias("other")))
+    ends = pairs.join(left, "node").join(right, "other")
+    # sets are chained within a band only: through all sizes, chance meetings would chain a large corpus into one
+    chains = components(ends.select(F.struct("band", F.col("a").alias("id")).alias("node"), F.struct("band", F.col("b").alias("id")).alias("other")))
+    chains = chains.select(F.col("node.id").alias("node"), F.xxhash64("component").alias("component"))
 
     sizes = sets.groupBy("node").agg(F.max("n_shingles").alias("size")).join(chains, "node")
     blocks = sizes.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
