@@ -20,7 +20,8 @@ from salesmart.llm.text_arrays import column_bytes, hash_runs, hash_words, slice
 
 #: Rows of each sample that the classifier is fitted on.
 SAMPLE = 20_000
-BINS = 12
+#: Shares of the texts below the borders of each measure's bins; a value on a border lies below it.
+CUTS = (*np.arange(1, 12) / 12, 0.95, 0.98, 0.995)
 STEPS = 400
 
 
@@ -69,8 +70,8 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _binned(measures: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """One column for each bin of each measure, and a constant."""
-    bins = np.stack([np.searchsorted(e, m, "right") for e, m in zip(edges, measures.T, strict=True)], 1)
-    return np.concatenate([(bins[:, :, None] == np.arange(BINS)).reshape(len(measures), -1), np.ones((len(measures), 1))], 1).astype(np.float32)
+    bins = np.stack([np.searchsorted(e, m, "left") for e, m in zip(edges, measures.T, strict=True)], 1)
+    return np.concatenate([(bins[:, :, None] == np.arange(len(CUTS) + 1)).reshape(len(measures), -1), np.ones((len(measures), 1))], 1).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -137,9 +138,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE) ->
     good, mixed = rows(measured.join(known, "doc_id", "semi")), rows(measured)
     if len(good) < 2 or len(mixed) < 2:
         return measured.select("doc_id", F.lit(0.5).alias("score"))
-    edges = np.quantile(mixed, np.arange(1, BINS) / BINS, axis=0).T
-    edges[:, -3:] = np.quantile(mixed, [0.95, 0.98, 0.995], axis=0).T
-    edges.sort(axis=1)
+    edges = np.quantile(mixed, CUTS, axis=0).T
     good, mixed = _binned(good, edges), _binned(mixed, edges)
     weights = fit(good, mixed, good_share(good, mixed))
     return measured.mapInArrow(_scorer(edges, weights), f"doc_id {kind}, score double")

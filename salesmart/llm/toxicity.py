@@ -27,12 +27,17 @@ EVIDENCE = 25.0
 STEMS = (4, 5, 6, 7, 8)
 #: Words for the reader, in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours you're u du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú usted ustedes vosotros tus".split())
-#: Characters that stand in for letters.
-DISGUISES = str.maketrans("013457@$", "oieastas")
+#: Digits and signs that stand in for letters; marks around words are blanked.
+_PLAIN = str.maketrans(dict(zip("013457@$", "oieastas", strict=True)) | dict.fromkeys("\".,;:!?()[]{}«»„“”¡¿*#%&|", " "))
+HEAD = min(STEMS)
 NEAR = 4
 MEASURES = ("insults", "insult_share", "near_reader", "capitals", "marks", "disguised", "words")
 _DISGUISED = re.compile(r"[^\W\d_][\d@$*]+[^\W\d_]")
-_EDGE = "\"'.,;:!?()[]{}«»„“”¡¿-*#$%&"
+
+
+def plain_words(text: str) -> list[str]:
+    """Lower-case words without marks, disguised letters restored."""
+    return text.lower().translate(_PLAIN).split()
 
 
 def entries(word: str) -> list[str]:
@@ -43,7 +48,7 @@ def entries(word: str) -> list[str]:
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            found = list({e for w in set((text or "").lower().split()) for e in entries(w.translate(DISGUISES).strip(_EDGE)) if e})
+            found = list({e for w in set(plain_words(text or "")) for e in entries(w)})
             yield pa.RecordBatch.from_arrays([pa.array([toxic] * len(found), pa.int32()), pa.array(found, pa.string())], ["toxic", "term"])
 
 
@@ -60,12 +65,15 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
     return frozenset(r.term for r in kept.orderBy(F.desc("evidence"), "term").limit(LEXICON).collect())
 
 
-def measure(text: str, lexicon: frozenset[str]) -> tuple[float, ...]:
-    """The MEASURES of one text: counts as they are, the others per word or per character."""
-    words = text.lower().split()
+def measure(text: str, lexicon: frozenset[str], heads: frozenset[str]) -> tuple[float, ...]:
+    """The MEASURES of one text: counts as they are, the others per word or per character.
+
+    heads holds the first HEAD letters of all lexicon entries, which rule most words out at once.
+    """
+    words = plain_words(text)
     if not words:
         return (0.0,) * len(MEASURES)
-    hit = {w for w in set(words) if not lexicon.isdisjoint(entries(w.translate(DISGUISES).strip(_EDGE)))}
+    hit = {w for w in set(words) if w[:HEAD] in heads and not lexicon.isdisjoint(entries(w))}
     at = [i for i, w in enumerate(words) if w in hit] if hit else []
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in at)
     n, size = len(words), len(text)
@@ -75,9 +83,11 @@ def measure(text: str, lexicon: frozenset[str]) -> tuple[float, ...]:
 
 
 def _measured(lexicon: frozenset[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    heads = frozenset(entry.rstrip("-")[:HEAD] for entry in lexicon)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [measure(t.as_py() or "", lexicon) for t in batch.column(1)]
+            rows = [measure(t.as_py() or "", lexicon, heads) for t in batch.column(1)]
             columns = zip(*rows, strict=True) if rows else [[]] * len(MEASURES)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.float64()) for c in columns)], ["doc_id", *MEASURES])
 
