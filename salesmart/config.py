@@ -36,7 +36,6 @@ class WarehouseConfig:
     calendar_end     last day of the date dimension
     order_lag_days   the fact's order date is the product start date plus this
     customer_key_prefix  only customers whose key starts with it are kept
-    broadcast_max_rows   a dimension is broadcast only when it has at most this many rows
     """
 
     as_of: dt.date = dt.date(2025, 1, 1)
@@ -44,7 +43,6 @@ class WarehouseConfig:
     calendar_end: dt.date = dt.date(2024, 12, 31)
     order_lag_days: int = 3
     customer_key_prefix: str = "AW000"
-    broadcast_max_rows: int = 2_000_000
     country_recodes: dict = field(default_factory=lambda: dict(COUNTRY_RECODES))
     null_country: str = NULL_COUNTRY
     gender_recodes: dict = field(default_factory=lambda: dict(GENDER_RECODES))

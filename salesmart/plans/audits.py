@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_CONFIG, WarehouseConfig
 from salesmart.functions.cleaning import WHOLE_NUMBER_PATTERN, category_id, recode, to_int
-from salesmart.operators.broadcast import broadcast_if_small, broadcast_when, fits
 from salesmart.plans.silver import (
     crm_customer_candidates,
     dim_product_candidates,
@@ -79,11 +78,8 @@ def product_category_rejects(
     products: DataFrame, erp_categories: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each raw product row with the reason it was dropped, or 'kept' for dimension rows."""
-    cat_state = broadcast_when(
-        erp_categories.groupBy(F.translate("ID", "_", "-").alias("cat_id")).agg(
-            F.max(F.col("CAT").isNotNull()).alias("_named")
-        ),
-        fits(erp_categories, cfg.broadcast_max_rows),
+    cat_state = erp_categories.groupBy(F.translate("ID", "_", "-").alias("cat_id")).agg(
+        F.max(F.col("CAT").isNotNull()).alias("_named")
     )
     kept = (
         keep_survivor(
@@ -116,10 +112,8 @@ def sales_match_rejects(
         .distinct()
         .withColumn("_cust", F.lit(True))
     )
-    products = broadcast_if_small(
-        dim_product.select(F.col("prd_key").alias("sls_prd_key")).distinct()
-        .withColumn("_prod", F.lit(True)),
-        cfg.broadcast_max_rows,
+    products = (
+        dim_product.select(F.col("prd_key").alias("sls_prd_key")).distinct().withColumn("_prod", F.lit(True))
     )
     lines = (
         sales.select("sls_ord_num", "sls_cust_id", "sls_prd_key")
@@ -170,13 +164,13 @@ def duplicate_key_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
             df.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
             .groupBy(*df.columns)
             .agg(F.count(F.lit(1)).alias("n"))
-            .select(key_value.alias("key_value"), "n")
+            .select(*keys, "n")
         )
         parts.append(
-            exact.groupBy("key_value")
+            exact.groupBy(*keys)
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .filter(F.col("rows") > 1)
-            .select(F.lit(feed).alias("feed"), "key_value", F.col("rows").cast("bigint"),
+            .select(F.lit(feed).alias("feed"), key_value.alias("key_value"), F.col("rows").cast("bigint"),
                     F.col("distinct_rows").cast("bigint"))
         )
     out = parts[0]
@@ -246,7 +240,7 @@ def feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .agg(
             F.sum("n").cast("bigint").alias("rows"),
             F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
-            F.coalesce(F.sum(F.when(v.rlike("^ *$"), F.col("n"))), F.lit(0)).cast("bigint").alias("blanks"),
+            F.coalesce(F.sum(F.when(F.trim(v) == "", F.col("n"))), F.lit(0)).cast("bigint").alias("blanks"),
             F.count(v).cast("bigint").alias("distinct_values"),
             F.max(F.length(v)).cast("int").alias("max_length"),
         )

@@ -141,10 +141,12 @@ def upsert_customers(dim_by_text: DataFrame, state: CustomerState, crm: DataFram
         .distinct()
     )
     touched_ids = merged.crm.join(touched_keys, "cst_key", "left_semi").select("cst_id_text").distinct()
-    affected = merged.crm.join(touched_ids, "cst_id_text", "left_semi").select("cst_key").distinct()
-    fresh = customers_from_state(merged, cfg, only_keys=affected)
-    kept = dim_by_text.join(touched_ids, dim_by_text["cst_id_text"].eqNullSafe(touched_ids["cst_id_text"]),
-                            "left_anti")
+    touched_ids = touched_ids.withColumnRenamed("cst_id_text", "_touched")
+    touched = F.col("cst_id_text").eqNullSafe(F.col("_touched"))
+    affected = merged.crm.join(touched_ids, touched, "left_semi").select("cst_key").distinct()
+    # keys can belong to several ids: of those, only the touched ones are replaced
+    fresh = customers_from_state(merged, cfg, only_keys=affected).join(touched_ids, touched, "left_semi")
+    kept = dim_by_text.join(touched_ids, touched, "left_anti")
     return kept.unionByName(fresh), merged
 
 

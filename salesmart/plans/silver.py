@@ -27,7 +27,6 @@ from salesmart.functions.cleaning import (
     to_int,
 )
 from salesmart.functions.product_names import split_name
-from salesmart.operators.broadcast import broadcast_when, fits
 from salesmart.operators.survivor import asc, desc_date, desc_number, keep_survivor, ordering
 from salesmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 
@@ -180,12 +179,8 @@ def product_order() -> Column:
 def dim_product_candidates(
     products: DataFrame, erp_categories: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Every categorised, costed product row in dimension columns plus ``prd_id_text``.
-
-    The categories (one row per id, never more than the raw feed's rows) are
-    broadcast when the raw feed is within ``broadcast_max_rows``.
-    """
-    cats = broadcast_when(category_rows(erp_categories), fits(erp_categories, cfg.broadcast_max_rows))
+    """Every categorised, costed product row in dimension columns plus ``prd_id_text``."""
+    cats = category_rows(erp_categories)
     prod = products.filter(F.col("prd_cost").isNotNull()).withColumn(
         "cat_id", category_id(F.col("prd_key"))
     )
@@ -231,25 +226,17 @@ def build_dim_date(spark: SparkSession, cfg: WarehouseConfig = DEFAULT_CONFIG) -
 
 def matched_sales(
     sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-    cfg: WarehouseConfig = DEFAULT_CONFIG, products_small: bool | None = None,
+    cfg: WarehouseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Sales lines with an order number, a known customer and a known product.
 
     Customers are matched on the text form of their id (so '0042' matches
     nothing) by a semi join; products on the exact short key. Columns: the
     order number, ``prd_id``, ``cst_id``, quantity and the product's cost and
-    start date. The products are broadcast when ``products_small`` says so
-    (a caller that knows a bound on the dimension), else after counting them.
+    start date.
     """
     customers = dim_customer.select(F.col("cst_id").cast("string").alias("sls_cust_id"))
-    if products_small is None:
-        products_small = fits(dim_product, cfg.broadcast_max_rows)
-    products = broadcast_when(
-        dim_product.select(
-            F.col("prd_key").alias("sls_prd_key"), "prd_id", "prd_cost", "prd_start_dt"
-        ),
-        products_small,
-    )
+    products = dim_product.select(F.col("prd_key").alias("sls_prd_key"), "prd_id", "prd_cost", "prd_start_dt")
     lines = sales.filter(F.col("sls_ord_num").isNotNull()).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity"
     )
@@ -295,14 +282,14 @@ def surviving_lines(matched: DataFrame) -> DataFrame:
 
 def build_fact_sales(
     sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-    cfg: WarehouseConfig = DEFAULT_CONFIG, products_small: bool | None = None,
+    cfg: WarehouseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Sales fact: one row per order number, priced and dated from its product.
 
     The calendar key is computed from the date (the calendar is one contiguous
     range), which gives the same key as a lookup without a join.
     """
-    best = surviving_lines(matched_sales(sales, dim_customer, dim_product, cfg, products_small))
+    best = surviving_lines(matched_sales(sales, dim_customer, dim_product, cfg))
     return best.select(*fact_columns(cfg))
 
 
@@ -314,9 +301,7 @@ def build_star(feeds: dict[str, DataFrame], spark: SparkSession,
     )
     dim_product = build_dim_product(feeds["crm_products"], feeds["erp_categories"], cfg)
     dim_date = build_dim_date(spark, cfg)
-    # The product dimension has at most one row per raw product row.
-    small = fits(feeds["crm_products"], cfg.broadcast_max_rows)
-    fact = build_fact_sales(feeds["crm_sales"], dim_customer, dim_product, cfg, small)
+    fact = build_fact_sales(feeds["crm_sales"], dim_customer, dim_product, cfg)
     return Star(dim_customer, dim_product, dim_date, fact)
 
 

@@ -29,10 +29,14 @@ def text_schema(names) -> StructType:
 def read_warehouse_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The columns the warehouse jobs use, read under a declared all-text schema.
 
-    Declaring the schema skips footer sampling when the job is planned and
-    reads only the needed columns.
+    A feed that lacks one of them stops the job here: under the declared schema
+    the column would read as NULL.
     """
     root = folder.rstrip("/")
+    for name in FEEDS:
+        missing = set(REQUIRED_FEED_COLUMNS[name]) - set(spark.read.parquet(f"{root}/{name}.parquet").columns)
+        if missing:
+            raise ValueError(f"{name} lacks the columns {', '.join(sorted(missing))}")
     return {
         name: spark.read.schema(text_schema(REQUIRED_FEED_COLUMNS[name])).parquet(f"{root}/{name}.parquet")
         for name in FEEDS

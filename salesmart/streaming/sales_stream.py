@@ -141,7 +141,7 @@ class SalesFactStream:
             self.dim_customer.select(F.col("cst_id").cast("string").alias("sls_cust_id"))
             .distinct().withColumn("_cust", F.lit(True))
         )
-        products = F.broadcast(
+        products = (
             self.dim_product.select(F.col("prd_key").alias("sls_prd_key")).distinct()
             .withColumn("_prod", F.lit(True))
         )

@@ -65,3 +65,16 @@ def test_global_dense_rank_matches_brute_force(spark):
     for i, v in enumerate(values):
         want = 1 if v is None else distinct.index(v) + 1 + (1 if has_null else 0)
         assert got[i] == want
+
+
+def test_missing_feed_column_stops_the_job(spark, feeds_dir, tmp_path):
+    import pytest
+
+    from salesmart import jobs
+    from salesmart.schemas import FEEDS
+
+    for name in FEEDS:
+        feed = spark.read.parquet(f"{feeds_dir}/{name}.parquet")
+        feed.drop("sls_quantity").limit(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="sls_quantity"):
+        jobs.sales_by_region(spark, str(tmp_path))
