@@ -45,9 +45,17 @@ def most_different(total: int, percent: int) -> int:
     return total * (100 - percent) // (100 + percent)
 
 
-def sparse_below(parts: int) -> int:
-    """Parts with fewer elements are matched only together with another such part; large sets have too many for that."""
-    return 3 if parts <= 48 else 2
+def sparse_below(parts: int, percent: int) -> int:
+    """Parts with fewer elements are matched only together with another such part.
+
+    Three, two or one: the most for which a set has no more pairs of sparse parts than parts, as far as
+    its elements are spread by chance. Both sets of a band use the same number.
+    """
+    mean = (percent / 100) ** 2 * (100 + percent) / (100 - percent) / 2
+    for least, share in ((3, 1 + mean + mean**2 / 2), (2, 1 + mean)):
+        if (parts * share * np.exp(-mean)) ** 2 / 2 <= parts:
+            return least
+    return 1
 
 
 def set_signatures(items: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
@@ -61,7 +69,7 @@ def set_signatures(items: np.ndarray, bands: np.ndarray, percent: int) -> np.nda
         cuts = (np.arange(1, parts) / parts * 2.0**64).astype(U64)
         at = np.concatenate([[0], np.searchsorted(items, cuts), [len(items)]])
         signs = mix(sums[at[1:]] - sums[at[:-1]] + np.arange(parts, dtype=U64) * U64(0x9E3779B97F4A7C15) + U64(tag << 40))
-        dense = np.diff(at) >= sparse_below(parts)
+        dense = np.diff(at) >= sparse_below(parts, percent)
         out.append(signs[dense] << U64(BAND_BITS) | U64(tag))
         sparse = signs[~dense]
         if len(sparse) > 1:
