@@ -6,8 +6,10 @@ of the elements is cut into k + 2 parts, so such sets agree wholly on two parts
 issues one signature for every part that holds enough elements, and one for every pair of the few
 sparse parts; sets that are similar enough so always share a signature, and unlike sets seldom do.
 
-Sharing signatures only proposes links. The texts of sets that are chained together by them are
-brought together, in blocks of bounded size, and each proposed link is verified on the whole sets.
+Sharing signatures only proposes links. Sets that are chained together by them are first compared by
+short sketches, which rule out most unlike pairs and never a link. Only the texts of sets that are
+still chained then are brought together, in blocks of bounded size, and links are verified on the
+whole sets.
 """
 
 from __future__ import annotations
@@ -28,6 +30,12 @@ from salesmart.llm.text_arrays import U64, mix, shingle_sets
 BAND_BITS = 8
 #: Shingles on one side of a comparison block, about 10 MB of text.
 BLOCK_SHINGLES = 1 << 20
+#: The same for sketches, which take at most half a byte for a shingle.
+BLOCK_SKETCHED = 1 << 22
+#: What a set counts in a block besides its shingles, which bounds the sets of a block.
+SET_WEIGHT = 200
+#: Longest sketch. Beyond about two million shingles a sketch rules out less.
+SKETCH_BITS = 1 << 22
 _SKETCH_WORDS = 64
 SIGNED_AT_ONCE = 500
 
@@ -83,14 +91,35 @@ def _set_key(items: np.ndarray) -> tuple[int, int]:
     return int(mix(items + U64(7)).sum()), int(mix(items ^ U64(0xA5A5A5A5A5A5A5A5)).sum())
 
 
+def parity_sketch(items: np.ndarray) -> bytes:
+    """Whether an odd number of elements falls on each of two to four times as many bits as there are elements.
+
+    An element that only one of two sets holds turns one bit, so sketches differ in no more bits than
+    their sets in elements. Half of a sketch combined with the other half is the sketch of half the length.
+    """
+    bits = min(SKETCH_BITS, max(64, 1 << (2 * len(items)).bit_length()))
+    odd = np.bincount((items & U64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def sketch_table(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of equal length: the longer ones are folded to the shortest."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, U64).reshape(-1, width // 8), axis=0) for s in sketches])
+
+
 def _describe(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Size and hash of each document's set."""
+    """Size, hash and sketch of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(items), *_set_key(items)) for items in shingle_sets(batch.column(1), words)]
+            sets, sketches = [], []
+            for items in shingle_sets(batch.column(1), words):
+                sets.append((len(items), *_set_key(items)))
+                sketches.append(parity_sketch(items))
             sizes, one, two = np.array(sets, U64).reshape(-1, 3).T.copy().view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(one), pa.array(two)], ["node", "n_shingles", "key_a", "key_b"])
+            columns = [batch.column(0), pa.array(sizes), pa.array(one), pa.array(two), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "n_shingles", "key_a", "key_b", "sketch"])
 
     return run
 
@@ -118,6 +147,45 @@ def _sign(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return run
 
 
+def _likely_links(percent: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Pairs of one block whose sketches allow a link, as far as they join two still separate groups."""
+
+    def run(_: tuple, block: pa.Table) -> pa.Table:
+        nodes, sizes = block.column("node").to_numpy(), block.column("size").to_numpy()
+        sketches = sketch_table(block.column("sketch").to_pylist())
+        group = np.arange(len(nodes))
+        found = []
+        for i in range(1, len(nodes)):
+            apart = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(1, dtype=np.int64)
+            near = np.flatnonzero(apart * (100 + percent) <= (sizes[:i] + sizes[i]) * (100 - percent))
+            if len(near):
+                joined, at = np.unique(group[near], return_index=True)
+                found += [(nodes[i], nodes[j]) for j in near[at]]
+                group[i] = joined[0]
+                if len(joined) > 1:
+                    group[:i][np.isin(group[:i], joined)] = joined[0]
+        ends = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"node": ends[:, 0], "other": ends[:, 1]})
+
+    return run
+
+
+def _placed(chains: DataFrame, weight: str, most: int) -> DataFrame:
+    """Chained sets (node, component) with the number of blocks of their component, and their own block."""
+    blocks = chains.groupBy("component").agg(F.ceil(F.sum(weight) / most).alias("blocks"))
+    return chains.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+
+
+def _block_pairs(placed: DataFrame) -> DataFrame:
+    """Each row once for every pair of blocks that its own block is part of."""
+    return (
+        placed.withColumn("beside", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("one", F.least("own", "beside"))
+        .withColumn("two", F.greatest("own", "beside"))
+        .drop("own", "beside", "blocks")
+    )
+
+
 def _links(words: int, percent: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """Verified links of one block that join two still separate groups: at most one fewer than its sets."""
 
@@ -157,7 +225,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     id count as one node. A null id stays unlinked, with a null component_id.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    described = saved(texts.mapInArrow(_describe(words), "node long, n_shingles long, key_a long, key_b long"))
+    described = saved(texts.mapInArrow(_describe(words), "node long, n_shingles long, key_a long, key_b long, sketch binary"))
     same = ["n_shingles", "key_a", "key_b"]
     sets = described.where("node is not null and n_shingles > 0")
     first = sets.groupBy(*same).agg(F.min("node").alias("first"))
@@ -177,15 +245,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     chains = components(ends.select(F.struct("band", F.col("a").alias("id")).alias("node"), F.struct("band", F.col("b").alias("id")).alias("other")))
     chains = chains.select(F.col("node.id").alias("node"), F.xxhash64("component").alias("component"))
 
-    sizes = sets.groupBy("node").agg(F.max("n_shingles").alias("size")).join(chains, "node")
-    blocks = sizes.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    placed = saved(chains.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
-    likely, _ = split_by_keys(texts, placed, "node")
-    split = (
-        likely.join(placed, "node")
-        .withColumn("beside", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("component", F.least("own", "beside").alias("one"), F.greatest("own", "beside").alias("two"), "node", "text")
-    )
+    sketched = sets.select("node", F.col("n_shingles").alias("size"), "sketch").join(chains, "node").withColumn("weight", F.col("size") + SET_WEIGHT)
+    compared = _block_pairs(_placed(sketched, "weight", BLOCK_SKETCHED)).groupBy("component", "one", "two")
+    likely = components(compared.applyInArrow(_likely_links(percent), "node long, other long"))
+
+    sizes = sets.groupBy("node").agg(F.max("n_shingles").alias("size"))
+    placed = saved(_placed(likely.join(sizes, "node"), "size", BLOCK_SHINGLES).drop("size"))
+    together, _ = split_by_keys(texts, placed, "node")
+    split = _block_pairs(together.join(placed, "node"))
     links = split.groupBy("component", "one", "two").applyInArrow(_links(words, percent), "node long, other long")
     groups = components(links.unionByName(copies.select("node", F.col("first").alias("other"))))
     return described.join(groups, "node", "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import benchmark_overlaps
 from salesmart.llm.html_text import main_text
-from salesmart.llm.ngram_join import similar_documents
+from salesmart.llm.ngram_join import parity_sketch, similar_documents, sketch_table
 from salesmart.llm.quality_classifier import score_quality
 from salesmart.llm.quality_votes import judge_quality
 from salesmart.llm.repeated_bytes import common_prefixes, remove_repeats
@@ -71,6 +71,19 @@ def test_similar_documents_match_all_pairs(docs, texts):
         assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_in_elements():
+    pool = np.random.default_rng(3).integers(0, 2**63, 4000, dtype=np.uint64)
+    sets = [np.unique(pool[a:b]) for a, b in ((0, 0), (0, 1), (5, 300), (10, 310), (0, 1000), (100, 1500), (0, 4000))]
+    table = sketch_table([parity_sketch(s) for s in sets])
+    assert len({len(parity_sketch(s)) for s in sets}) > 3 and table.shape[1] == 1
+    for one in (table, sketch_table([parity_sketch(s) for s in sets[2:4]])):
+        of = sets if len(one) == len(sets) else sets[2:4]
+        for i, a in enumerate(of):
+            for j, b in enumerate(of):
+                assert np.bitwise_count(one[i] ^ one[j]).sum() <= len(np.setxor1d(a, b))
+    assert np.bitwise_count(np.bitwise_xor(*sketch_table([parity_sketch(sets[2]), parity_sketch(pool[1000:1300])]))).sum() > 200
+
+
 def test_removed_bytes_match_a_scan_of_all_strings(docs, texts):
     seen, expected = set(), {}
     for i, text in texts.items():
