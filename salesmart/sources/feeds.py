@@ -50,7 +50,8 @@ def read_csv_feed(
 
     Without a schema the column names come from the header and every column
     is read as text (no type inference). Rows shorter than the header are
-    padded with NULL and extra fields are dropped. ``multi_line`` allows
+    padded with NULL and extra fields are dropped. A quote inside a quoted
+    value is written twice, as in standard exports. ``multi_line`` allows
     quoted values spanning lines (a file is then read by one task).
     """
     reader = (
@@ -61,6 +62,7 @@ def read_csv_feed(
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
     )
     if schema is not None:
         return reader.schema(schema).csv(path)

@@ -34,6 +34,7 @@ def sales_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
     reader = (
         spark.readStream.schema(SALES_FEED_SCHEMA)
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

@@ -104,6 +104,17 @@ def test_csv_landing_keeps_text(spark):
     assert rows == [(None, "Q ", "x"), ("short", None, None), ("1", "2", "3")]
 
 
+def test_csv_values_with_doubled_quotes(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-csv-")
+    path = os.path.join(folder, "feed.csv")
+    with open(path, "w", newline="") as out:
+        out.write('id,name\r\n1,"4"" pipe"\r\n2,"back\\slash, comma"\r\n3,"""all"""\r\n')
+    from salesmart.sources.feeds import read_csv_feed
+
+    rows = [tuple(r) for r in read_csv_feed(spark, path).collect()]
+    assert rows == [("1", '4" pipe'), ("2", "back\\slash, comma"), ("3", '"all"')]
+
+
 def test_publish_star_to_catalog_tables(spark):
     from salesmart.sources.serving import CatalogStore
 
