@@ -47,6 +47,8 @@ def test_silver_gate_refuses_null_keys(spark):
         warehouse.silver_gate("dim_customer")(bad)
     with pytest.raises(quality.QualityGateError):
         warehouse.silver_gate("fact_sales")(spark.createDataFrame([], "sls_ord_id string"))
+    with pytest.raises(quality.QualityGateError):
+        warehouse.silver_gate("fact_sales")(spark.createDataFrame([("SO1",), (None,)], "sls_ord_id string"))
     assert not store.exists("silver/dim_customer")
 
 
