@@ -1,69 +1,60 @@
-"""Training documents that hold passages of a benchmark, found with spaced seeds.
+"""Training documents that hold passages of a benchmark, also with words replaced.
 
-A seed looks at some words of a short stretch and ignores the others, so a passage is still hit after
-words in it were replaced. Hashes of benchmark and training stretches are joined, and around each hit
-the words of both sides are compared in place: an overlap counts if most of its words agree.
+Replaced words part a passage into runs of words that agree, and if few enough are replaced, some run is
+long. Hashes of such short runs, the seeds, are joined between documents and benchmark. A passage holds
+several seeds at one distance between its places in the document and in the item, so only texts
+with enough of them at one distance are compared word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.text_arrays import U64, column_bytes, hash_words, mix, slices, word_bounds
+from salesmart.llm.storage import saved
+from salesmart.llm.text_arrays import U64, column_bytes, hash_runs, hash_words, slices, word_bounds
 
-#: Words that a seed compares (1) and ignores (0). Any two replaced words of twelve leave one mask whole
-#: somewhere in a passage of twenty words.
-MASKS = ("11111111", "1101100111", "11100010111", "110010101011")
 #: Bits of the table that tells the tasks which hashes the benchmark may have: 2 MB for any benchmark.
 TABLE_BITS = 24
 
 
-def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
-    """The hash of the words that the mask compares, from each position where it fits."""
-    fits = len(words) - len(mask) + 1
-    out = np.zeros(max(0, fits), U64)
-    for offset, compared in enumerate(mask):
-        if compared == "1" and fits > 0:
-            out = mix(out * U64(3) + words[offset : offset + fits])
-    return out ^ mix(np.array([int(mask, 2)], U64))
+def seed_rule(n_words: int, least: int, agree: int) -> tuple[int, dict[int, int]]:
+    """Words of a seed for an item of n_words, and for each length of an overlap how many seeds it holds at least.
 
+    An overlap of twice `least` words or more consists of shorter ones, of which one agrees enough, so
+    longer ones need no look.
+    """
+    replaced = {n: n * (100 - agree) // 100 for n in (range(least, 2 * least) if n_words >= least else (n_words,))}
+    size = min(n // (r + 1) for n, r in replaced.items())
+    return size, {n: n - size + 1 - size * r for n, r in replaced.items()}
+
+
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values))
 
-def _stretches(masks: Sequence[str], reach: int, table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, n_words, seed, at, around) for the seeds that table may know: around has reach words on each side of position at, 0 beyond the text."""
+
+def _item_seeds(least: int, agree: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Words and seeds of each item that has any words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if table is None else np.unpackbits(table.value)
         for batch in batches:
-            ids = batch.column(0)
             data, offsets = column_bytes(batch.column(1))
-            for row, stop in slices(offsets):
-                part = data[offsets[row] : offsets[stop]]
-                starts, ends, first = word_bounds(part, offsets[row : stop + 1] - offsets[row])
+            for row in np.flatnonzero(np.diff(offsets)):
+                part = data[offsets[row] : offsets[row + 1]]
+                starts, ends, _ = word_bounds(part, np.array([0, len(part)]))
+                if not len(starts):
+                    continue
                 words = hash_words(part, starts, ends)
-                padded = np.concatenate([np.zeros(reach, U64), words, np.zeros(reach, U64)])
-                which = np.repeat(np.arange(stop - row), np.diff(first))
-                for mask in masks:
-                    seeds = _seed_hashes(words, mask)
-                    hits = which[: len(seeds)] == which[len(mask) - 1 :][: len(seeds)]
-                    if bits is not None:
-                        hits &= bits[seeds >> U64(64 - TABLE_BITS)] > 0
-                    at = np.flatnonzero(hits)
-                    for i in range(0, len(at), 1 << 14):
-                        p = at[i : i + (1 << 14)]
-                        doc = which[p]
-                        place = p[:, None] + np.arange(2 * reach)
-                        around = padded[place]
-                        around[(place - reach < first[doc][:, None]) | (place - reach >= first[doc + 1][:, None])] = 0
-                        lists = pa.ListArray.from_arrays(np.arange(len(p) + 1, dtype=np.int32) * 2 * reach, pa.array(around.ravel().view(np.int64)))
-                        yield pa.RecordBatch.from_arrays(
-                            [ids.take(pa.array(row + doc)), pa.array((first[doc + 1] - first[doc]).astype(np.int32)), pa.array(seeds[p].view(np.int64)), pa.array((p - first[doc]).astype(np.int32)), lists],
-                            ["id", "n_words", "seed", "at", "around"],
-                        )
+                size, held = seed_rule(len(words), least, agree)
+                seeds = hash_runs(words, size)[: len(words) - size + 1]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, 1), _lists(words.view(np.int64), [len(words)]), _lists(seeds.view(np.int64), [len(seeds)]), _lists(np.arange(len(seeds), dtype=np.int32), [len(seeds)]), pa.array([min(held.values())], pa.int32())],
+                    ["id", "words", "seeds", "places", "needed"],
+                )
 
     return run
 
@@ -76,53 +67,116 @@ def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()])], ["bits"])
 
 
-def _overlaps(reach: int, least: int, agree: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The longest overlap through each hit in which, from the hit to either side, enough words agree."""
+def _document_seeds(rules: Collection[tuple[int, dict[int, int]]], table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Words of the documents that may hold an overlap, and their seeds that table may know, where enough of these stand together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(table.value)
+        for batch in batches:
+            data, offsets = column_bytes(batch.column(1))
+            for row, stop in slices(offsets):
+                part = data[offsets[row] : offsets[stop]]
+                starts, ends, first = word_bounds(part, offsets[row : stop + 1] - offsets[row])
+                words = hash_words(part, starts, ends)
+                which = np.repeat(np.arange(stop - row), np.diff(first))
+                found = []
+                for size, held in rules:
+                    seeds = hash_runs(words, size)[: max(0, len(words) - size + 1)]
+                    hits = (bits[seeds >> U64(64 - TABLE_BITS)] > 0) & (which[: len(seeds)] == which[size - 1 :][: len(seeds)])
+                    before = np.append(0, np.cumsum(hits))
+                    near = np.zeros(len(seeds) + 1, np.int32)
+                    for length, least_seeds in held.items():
+                        span = length - size + 1
+                        begin = np.flatnonzero(before[span:] - before[:-span] >= least_seeds)
+                        near[begin] += 1
+                        near[begin + span] -= 1
+                    at = np.flatnonzero(hits & (np.cumsum(near)[:-1] > 0))
+                    found.append((at, seeds[at]))
+                at, seeds = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64), words[:0])
+                if not len(at):
+                    continue
+                by = np.argsort(at, kind="stable")
+                at, seeds = at[by], seeds[by]
+                docs, begin = np.unique(which[at], return_index=True)
+                ends = np.append(begin[1:], len(at))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(row + docs)),
+                        _lists(np.concatenate([words[first[d] : first[d + 1]] for d in docs]).view(np.int64), np.cumsum(first[docs + 1] - first[docs])),
+                        _lists(seeds.view(np.int64), ends), _lists((at - first[which[at]]).astype(np.int32), ends),
+                    ],
+                    ["id", "words", "seeds", "places"],
+                )
+
+    return run
+
+
+def longest_overlap(same: np.ndarray, agree: int) -> tuple[int, int, int]:
+    """Length, agreeing words and start of the longest stretch in which agree percent are true; of equally long ones, the first of those that agree most."""
+    right = np.append(0, np.cumsum(same))
+    excess = 100 * right - agree * np.arange(len(right))
+    # a stretch agrees enough if the excess at its end is no lower than at its start
+    start = np.searchsorted(-np.minimum.accumulate(excess), -excess)
+    length = np.arange(len(right)) - start
+    ends = np.flatnonzero(length == length.max())
+    end = ends[np.argmax(right[ends] - right[start[ends]])]
+    return int(length[end]), int(right[end] - right[start[end]]), int(start[end])
+
 
-    def side(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words and agreeing words of the longest stretch from the first column on that ends on an agreeing word and agrees enough."""
-        right = np.cumsum(same, 1)
-        length = np.arange(1, same.shape[1] + 1)
-        good = same & (100 * right >= agree * length)
-        far = np.where(good.any(1), same.shape[1] - np.argmax(good[:, ::-1], 1), 0)
-        return far, np.where(far > 0, right[np.arange(len(far)), far - 1], 0)
+def _overlaps(least: int, agree: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The longest overlap of each document and item over the listed distances."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            ours, theirs = (batch.column(c).flatten().to_numpy().reshape(len(batch), -1) for c in ("around", "passage"))
-            same = (ours == theirs) & (ours != 0)
-            ahead, agree_ahead = side(same[:, reach:])
-            back, agree_back = side(same[:, :reach][:, ::-1])
-            length = ahead + back
-            needed = np.minimum(least, batch.column("item_words").to_numpy())
-            found = pa.array((length >= needed) & (100 * (agree_ahead + agree_back) >= agree * length))
-            at = pa.array((batch.column("at").to_numpy() - back).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("item_id"), at, pa.array(length.astype(np.int32)), pa.array((agree_ahead + agree_back).astype(np.int32))], ["doc_id", "item_id", "at", "n_words", "n_agree"]).filter(found)
+            rows, found = [], []
+            for row, columns in enumerate(zip(*(batch.column(c) for c in ("words", "passage", "shifts")), strict=True)):
+                words, passage, shifts = (c.values.to_numpy() for c in columns)
+                best = (0, 0, 0)
+                for shift in shifts.tolist():
+                    ours, theirs = words[max(0, shift) :], passage[max(0, -shift) :]
+                    n = min(len(ours), len(theirs))
+                    length, agreeing, start = longest_overlap(ours[:n] == theirs[:n], agree)
+                    best = max(best, (length, agreeing, -start - max(0, shift)))
+                if best[0] >= min(least, len(passage)):
+                    rows.append(row)
+                    found.append((-best[2], best[0], best[1]))
+            columns = np.array(found, np.int32).reshape(-1, 3).T
+            ids = (batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "item_id"))
+            yield pa.RecordBatch.from_arrays([*ids, *(pa.array(np.ascontiguousarray(c)) for c in columns)], ["doc_id", "item_id", "at", "n_words", "n_agree"])
 
     return run
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 13, agree: int = 80, masks: Sequence[str] = MASKS, reach: int = 64) -> DataFrame:
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 13, agree: int = 80) -> DataFrame:
     """(doc_id, item_id, at, n_words, n_agree): the longest overlap of each document with each benchmark item it holds.
 
-    An overlap starts at word `at` of the document, has at least `least` words (or the whole item, if that
-    is shorter) and agrees in `agree` percent of them. Up to reach words on each side of a hit are
-    compared. Reads doc_id and text, and item_id and text. Null or empty texts, and texts shorter than
-    every mask, overlap with nothing; rows that repeat change nothing.
+    An overlap is a stretch of a document beside an equally long stretch of an item. It starts at word `at`
+    of the document, has at least `least` words (or the whole item, if that is shorter) and agrees in
+    `agree` percent of them, whichever these are. All overlaps are found, however long. Reads doc_id and
+    text, and item_id and text. Null or empty texts overlap with nothing; rows that repeat change nothing.
     """
-    form = "n_words int, seed long, at int, around array<long>"
-    items = benchmark.select("item_id", "text").mapInArrow(_stretches(masks, reach, None), f"id {benchmark.schema['item_id'].dataType.simpleString()}, {form}")
-    tables = items.select("seed").mapInArrow(_known, "bits binary")
+    if least < 1 or not 0 < agree <= 100:
+        raise ValueError(f"least must be positive and agree a percentage above 0, not {least} and {agree}")
+    kind, item_kind = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
+    form = "words array<long>, seeds array<long>, places array<int>"
+    items = saved(benchmark.select("item_id", "text").mapInArrow(_item_seeds(least, agree), f"id {item_kind}, {form}, needed int"))
     table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for row in tables.toLocalIterator():
+    for row in items.select(F.explode("seeds")).mapInArrow(_known, "bits binary").toLocalIterator():
         table |= np.frombuffer(row.bits, np.uint8)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    hits = docs.select("doc_id", "text").mapInArrow(_stretches(masks, reach, docs.sparkSession.sparkContext.broadcast(table)), f"id {kind}, {form}")
-    passages = items.select(F.col("id").alias("item_id"), "seed", F.col("around").alias("passage"), F.col("n_words").alias("item_words")).distinct()
-    found = hits.join(passages, "seed").select("id", "item_id", "at", "around", "passage", "item_words")
-    overlaps = found.mapInArrow(_overlaps(reach, least, agree), f"doc_id {kind}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, at int, n_words int, n_agree int")
+    rules: dict[int, dict[int, int]] = {}
+    for row in items.select(F.least(F.size("words"), F.lit(least)).alias("n")).distinct().collect():
+        size, held = seed_rule(row.n, least, agree)
+        rules.setdefault(size, {}).update(held)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    marked = saved(docs.select("doc_id", "text").mapInArrow(_document_seeds(sorted(rules.items()), shared), f"id {kind}, {form}"))
+
+    hits = marked.select(F.col("id").alias("doc_id"), F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select("doc_id", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("at"))
+    seeds = items.select(F.col("id").alias("item_id"), "needed", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select("item_id", "needed", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("item_at"))
+    shifts = hits.join(seeds, "seed").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.count("*").alias("n"), F.min("needed").alias("needed"))
+    pairs = shifts.where("n >= needed").groupBy("doc_id", "item_id").agg(F.collect_list("shift").alias("shifts"))
+    passages = items.select(F.col("id").alias("passage_id"), F.col("words").alias("passage"))
+    both = pairs.join(passages, F.col("item_id").eqNullSafe(F.col("passage_id"))).join(marked.select("id", "words"), F.col("doc_id").eqNullSafe(F.col("id")))
+    overlaps = both.select("doc_id", "item_id", "words", "passage", "shifts").mapInArrow(_overlaps(least, agree), f"doc_id {kind}, item_id {item_kind}, at int, n_words int, n_agree int")
     return overlaps.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_words", "n_agree", (-F.col("at")).alias("back"))).alias("best")).select(
         "doc_id", "item_id", (-F.col("best.back")).alias("at"), "best.n_words", "best.n_agree"
     )

@@ -144,6 +144,34 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs, benchmark).collect()} == {(0, 0), (1, 0), (2, 1), (3, 2)}
 
 
+def test_benchmark_overlaps_match_a_scan_of_all_alignments(spark):
+    # made-up items of every length from one word on, each with as many words replaced as may be, and one more
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in (*range(1, 27), 300)}
+    held = [prose(4) + edited(items[n], min(n, n // 5 + more)) + prose(3) for n in items for more in (0, 0, 0, 1) for _ in range(4)]
+    held += [prose(5) + [w if k % 4 < 3 else "new" for k, w in enumerate(items[15])], items[20][:11] + prose(9), items[20][:10] + prose(9)]
+    expected = {}
+    for doc, words in enumerate(held):
+        for item, passage in items.items():
+            if set(words).isdisjoint(passage):
+                continue
+            best = (0, 0, 0)
+            for shift in range(1 - len(passage), len(words)):
+                first = max(0, shift)
+                same = [a == b for a, b in zip(words[first:], passage[first - shift :], strict=False)]
+                sums = np.append(0, np.cumsum(same))
+                for i in range(len(same)) if any(same) else ():
+                    ends = np.arange(i + 1, len(sums))
+                    good = ends[100 * (sums[ends] - sums[i]) >= 80 * (ends - i)]
+                    if len(good):
+                        best = max(best, (int(good[-1]) - i, int(sums[good[-1]] - sums[i]), -first - i))
+            if best[0] >= min(13, len(passage)):
+                expected[doc, item] = (-best[2], *best[:2])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(held)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.at, r.n_words, r.n_agree) for r in benchmark_overlaps(docs, benchmark).collect()}
+    assert got == expected and max(n for _, n, _ in got.values()) >= 300
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     rows = [(i, " ".join(prose(40)) if i % 4 else " ".join(w + "$$" for w in prose(40))) for i in range(2400)]
     docs = spark.createDataFrame([*rows, (2400, None)], "doc_id long, text string")
