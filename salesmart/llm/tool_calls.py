@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import saved
@@ -63,31 +63,44 @@ def call_depths(needs: DataFrame) -> DataFrame:
     raise ValueError(f"calls need each other over more than {MOST_DEPTH} steps")
 
 
+def _keyed(rows: DataFrame, side: int, *order: str) -> DataFrame:
+    """Adds key: conversation, id and place, 0 for the first row of an id. Later rows and those without an id have a place of their own on each side."""
+    nth = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(F.col("position").asc_nulls_last(), *order))
+    place = F.when((nth == 1) & F.col("call_id").isNotNull(), 0).otherwise(side * nth)
+    return rows.withColumn("place", place).withColumn("key", F.struct("conv_id", "call_id", "place"))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """(conv_id, call_id, depth, position, name, problem, n_results, record): one row for each call or stray result.
+    """(conv_id, call_id, depth, position, name, problem, n_results, record): one row for each call, with its result, and for each other result.
 
     calls has conv_id, call_id, position, name, arguments (JSON text) and needs (ids of the calls whose
-    results it uses, or null); results has call_id, position and content. Sorting a conversation by depth
-    and position puts every call behind those it needs; ids that no call has are ignored. record is the
-    call with its result as JSON with sorted keys and no spaces. If an id has several calls or results,
-    the first by position counts. Results without a call come back with the problem "no call", calls
-    without a result with "no result" unless their arguments are at fault. Rows without an id are left out.
+    results it uses, or null); results has conv_id, call_id, position and content. Ids hold within a
+    conversation. Sorting a conversation by depth and position puts every call behind those it needs; ids
+    that no call has are ignored. record is the call with its result as JSON with sorted keys and no spaces.
+
+    The first call of an id by position is linked to its first result. Every further call or result of the
+    id is a row of its own with the problem "repeated id", and every one without an id has the problem
+    "no id". Results without a call come back with the problem "no call", calls without a result with
+    "no result" unless their arguments are at fault. n_results counts the results of an id in its first
+    row, and is 0 in the others.
     """
-    fields = ("conv_id", "position", "name", "arguments", "needs")
-    first = F.min_by(F.struct(*fields), F.struct(F.coalesce("position", F.lit(2**62)), "conv_id", "name", "arguments"))
-    asked = saved(calls.where("call_id is not null").groupBy("call_id").agg(first.alias("call")).select("call_id", "call.*"))
-    answered = results.where("call_id is not null").groupBy("call_id").agg(
-        F.min_by(F.struct("content"), F.struct(F.coalesce("position", F.lit(2**62)), "content")).alias("answer"), F.count("*").alias("n_results")
+    asked = saved(_keyed(calls.select("conv_id", "call_id", "position", "name", "arguments", "needs"), 1, "name", "arguments", "needs").drop("conv_id", "call_id", "place"))
+    answered = _keyed(results.select("conv_id", "call_id", "position", "content"), -1, "content").select(
+        "key", F.struct("position", "content").alias("answer"),
+        F.when(F.col("place") == 0, F.count("*").over(Window.partitionBy("conv_id", "call_id"))).alias("n_results"),
     )
-    needs = asked.select("call_id", F.explode("needs").alias("needed_id")).join(asked.select(F.col("call_id").alias("needed_id")), "needed_id", "semi")
-    depths = call_depths(needs.select("call_id", "needed_id")).withColumn("deep", F.lit(True))
-    linked = asked.withColumn("asked", F.lit(True)).join(depths, "call_id", "left").join(answered, "call_id", "full")
-    parsed = linked.withColumn("arguments", F.try_parse_json("arguments"))
-    fault = F.when(F.col("asked").isNull(), "no call").otherwise(
-        F.coalesce(problem(F.col("name"), F.col("arguments"), schemas), F.when(F.col("deep") & F.col("depth").isNull(), "circular"), F.when(F.col("n_results").isNull(), "no result"))
+    needed = F.struct(F.col("key.conv_id").alias("conv_id"), F.col("need").alias("call_id"), F.lit(0).alias("place"))
+    needs = asked.select("key", F.explode("needs").alias("need")).where("need is not null").select(F.col("key").alias("call_id"), needed.alias("needed_id"))
+    depths = call_depths(needs.join(asked.select(F.col("key").alias("needed_id")), "needed_id", "semi").select("call_id", "needed_id"))
+    deep = depths.select(F.col("call_id").alias("key"), "depth", F.lit(True).alias("deep"))
+    linked = asked.withColumn("asked", F.lit(True)).join(deep, "key", "left").join(answered, "key", "full")
+    parsed = linked.withColumn("arguments", F.try_parse_json("arguments")).withColumn("call_id", F.col("key.call_id"))
+    fault = F.when(F.col("call_id").isNull(), "no id").when(F.col("key.place") != 0, "repeated id").when(F.col("asked").isNull(), "no call").otherwise(
+        F.coalesce(problem(F.col("name"), F.col("arguments"), schemas), F.when(F.col("deep") & F.col("depth").isNull(), "circular"), F.when(F.col("answer").isNull(), "no result"))
     )
-    record = F.to_json(F.struct("arguments", F.col("call_id"), "name", F.col("answer.content").alias("result")))
+    record = F.to_json(F.struct("arguments", "call_id", "name", F.col("answer.content").alias("result")))
     return parsed.select(
-        "conv_id", "call_id", F.when(F.col("deep"), F.col("depth")).otherwise(F.when(F.col("asked"), 0)).alias("depth"), "position", "name",
+        "key.conv_id", "call_id", F.when(F.col("deep"), F.col("depth")).otherwise(F.when(F.col("asked"), 0)).alias("depth"),
+        F.when(F.col("asked"), F.col("position")).otherwise(F.col("answer.position")).alias("position"), "name",
         fault.alias("problem"), F.coalesce("n_results", F.lit(0)).alias("n_results"), record.alias("record"),
     )

@@ -206,13 +206,31 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     # made-up tool use
     calls = [(1, "x", 0, "add", '{"b": 1.5, "a": 1}', None), (1, "y", 1, "add", '{"a": "one"}', ["x"]), (1, "z", 2, "sub", "{}", ["y"]), (2, "p", 0, "add", '{"a":1}', ["q"]), (2, "q", 1, "add", '{"a":1}', ["p"])]
     made = spark.createDataFrame(calls, "conv_id long, call_id string, position long, name string, arguments string, needs array<string>")
-    results = spark.createDataFrame([("x", 1, "2.5"), ("x", 2, "again"), ("lost", 0, "?")], "call_id string, position long, content string")
-    got = {r.call_id: (r.depth, r.problem, r.n_results) for r in link_tool_calls(made, results, schemas).collect()}
+    results = spark.createDataFrame([(1, "x", 1, "2.5"), (1, "x", 2, "again"), (1, "lost", 0, "?")], "conv_id long, call_id string, position long, content string")
+    linked = link_tool_calls(made, results, schemas).collect()
+    assert [r.record for r in linked if r.problem == "repeated id"] == ['{"call_id":"x","result":"again"}'] and len(linked) == 7
+    got = {r.call_id: (r.depth, r.problem, r.n_results) for r in linked if r.problem != "repeated id"}
     assert got == {"x": (0, None, 2), "y": (1, "a is no integer", 0), "z": (2, "unknown tool", 0), "p": (None, "circular", 0), "q": (None, "circular", 0), "lost": (None, "no call", 1)}
-    record = link_tool_calls(made, results, schemas).where("call_id = 'x'").first().record
+    record = link_tool_calls(made, results, schemas).where("call_id = 'x' and problem is null").first().record
     assert record == '{"arguments":{"a":1,"b":1.5},"call_id":"x","name":"add","result":"2.5"}'
 
 
+def test_ids_hold_within_a_conversation_and_no_row_is_lost(spark):
+    schemas = {"add": {"properties": {"a": {"type": "integer"}}}}
+    # made-up tool use
+    calls = [(c, "call_0", 0, "add", f'{{"a":{c or 0}}}', None) for c in (1, 2, None)] + [(c, "call_1", 2, "add", '{"a":5}', ["call_0"]) for c in (1, None)]
+    calls += [(1, "call_0", 4, "add", '{"a":7}', ["call_1"]), (1, None, 6, "add", '{"a":8}', None)]
+    results = [(c, "call_0", 1, f"r{c}") for c in (1, 2, None)] + [(1, "call_0", 5, "late"), (2, "call_1", 3, "stray"), (1, None, 7, "unknown")]
+    made = spark.createDataFrame(calls, "conv_id long, call_id string, position long, name string, arguments string, needs array<string>")
+    answers = spark.createDataFrame(results, "conv_id long, call_id string, position long, content string")
+    got = {(r.conv_id, r.position): (r.call_id, r.depth, r.problem, r.n_results, r.record.partition('"result":')[2]) for r in link_tool_calls(made, answers, schemas).collect()}
+    assert got == {
+        (1, 0): ("call_0", 0, None, 2, '"r1"}'), (2, 0): ("call_0", 0, None, 1, '"r2"}'), (None, 0): ("call_0", 0, None, 1, '"rNone"}'),
+        (1, 2): ("call_1", 1, "no result", 0, ""), (None, 2): ("call_1", 1, "no result", 0, ""), (1, 4): ("call_0", 2, "repeated id", 0, ""), (1, 5): ("call_0", None, "repeated id", 0, '"late"}'),
+        (2, 3): ("call_1", None, "no call", 1, '"stray"}'), (1, 6): (None, 0, "no id", 0, ""), (1, 7): (None, None, "no id", 0, '"unknown"}'),
+    }
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     for result in (similar_documents(empty), remove_repeats(empty), judge_quality(empty), mix_sources(empty), score_quality(empty, empty)):
         assert result.count() == 0
