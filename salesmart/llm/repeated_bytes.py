@@ -87,13 +87,14 @@ def _runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by("doc_id")
-            ids = batch.column(0).to_numpy()
+            batch = batch.sort_by([("doc_id", "ascending"), ("base", "ascending")])
+            ids, bases = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             data, offsets = column_bytes(batch.column(1))
             for row, stop in slices(offsets, 8 << 20):
                 found = [anchor_runs(data[offsets[i] : offsets[i + 1]], length) for i in range(row, stop)]
                 doc = np.repeat(ids[row:stop], [len(x[0]) for x in found])
                 anchor, context, start, count, recurs = (np.concatenate(x) for x in zip(*found, strict=True))
+                start += np.repeat(bases[row:stop], [len(x[0]) for x in found])
                 _, first = np.unique(mix(anchor) + context, return_index=True)
                 copied = np.ones(len(doc), bool)
                 copied[first] = False
@@ -106,17 +107,24 @@ def _runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return run
 
 
+def _of_text(runs: pa.ListScalar, base: int, size: int) -> list[np.ndarray]:
+    """The columns of a document's runs, reduced to one of its texts; start, the last but one, counts from there."""
+    *others, start, count = (x.to_numpy() for x in runs.values.flatten())
+    here = (start >= base) & (start < base + size)
+    return [*(x[here] for x in others), start[here] - np.int32(base), count[here]]
+
+
 def _contexts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The text of each listed run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
-            for i, (doc, runs) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("runs"), strict=True)):
-                anchor, start, count = (x.to_numpy() for x in runs.values.flatten())
+            for i, (doc, base, runs) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("base").to_pylist(), batch.column("runs"), strict=True)):
                 text = data[offsets[i] : offsets[i + 1]]
+                anchor, start, count = _of_text(runs, base, len(text))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(np.full(len(start), doc)), pa.array(start), pa.array([text[s : s + c + length - 1].tobytes() for s, c in zip(start, count, strict=True)], pa.binary())],
+                    [pa.array(anchor), pa.array(np.full(len(start), doc)), pa.array(start + np.int32(base)), pa.array([text[s : s + c + length - 1].tobytes() for s, c in zip(start, count, strict=True)], pa.binary())],
                     ["anchor", "doc_id", "start", "context"],
                 )
 
@@ -218,11 +226,11 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
             sizes, removed, spans, kept = [], [], [], []
-            for i, runs in enumerate(batch.column("runs")):
+            for i, (base, runs) in enumerate(zip(batch.column("base").to_pylist(), batch.column("runs"), strict=True)):
                 text = data[offsets[i] : offsets[i + 1]]
                 gone = np.zeros(len(text) + 1, np.int32)
                 if runs.is_valid:
-                    start, count = (x.to_numpy() for x in runs.values.flatten())
+                    start, count = _of_text(runs, base, len(text))
                     np.add.at(gone, start, 1)
                     np.add.at(gone, start + count + length - 1, -1)
                 covered = np.cumsum(gone)[:-1] > 0
@@ -238,6 +246,22 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
+def _placed(texts: DataFrame) -> DataFrame:
+    """Distinct texts of each doc_id with base, the byte at which a text begins if those of its id stand one after the other.
+
+    Only rows whose id repeats are moved. Rows without an id stay as they are.
+    """
+    listed = texts.where("doc_id is not null")
+    repeated = saved(listed.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    first = F.lit(0).alias("base")
+    if repeated.isEmpty():
+        return texts.select("doc_id", "text", first)
+    several, single = split_by_keys(listed, repeated, "doc_id")
+    before = Window.partitionBy("doc_id").orderBy("text").rowsBetween(Window.unboundedPreceding, -1)
+    placed = several.distinct().select("doc_id", "text", F.coalesce(F.sum(F.octet_length("text")).over(before), F.lit(0)).cast("int").alias("base"))
+    return saved(placed).unionByName(single.select("doc_id", "text", first)).unionByName(texts.where("doc_id is null").select("doc_id", "text", first))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): each text without the strings that occur earlier.
 
@@ -246,11 +270,12 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     judged on the input, may overlap, and never cross documents. n_spans counts the removed stretches
     and kept holds the remaining UTF-8 bytes, which may begin or end inside a character. Reads doc_id
     and text; a null text counts as empty, and so do rows without an id, whose text cannot be ordered.
-    Rows that repeat a doc_id are one document and come back once.
+    Rows that repeat both come back once. Different texts of one doc_id come back as a row each, and count
+    as parts of one document, in the order of their bytes.
     """
     if length % STEP or length < 2 * ANCHOR:
         raise ValueError(f"length must be a multiple of {STEP} and at least {2 * ANCHOR}, not {length}")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = _placed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     listed = texts.where("doc_id is not null")
     runs = listed.mapInArrow(_runs(length), "anchor long, context long, doc_id long, start int, windows short, recurs boolean, copied boolean")
     anchor = Window.partitionBy("anchor")

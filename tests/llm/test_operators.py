@@ -99,6 +99,15 @@ def test_removed_bytes_match_a_scan_of_all_strings(docs, texts):
     assert got == expected
 
 
+def test_repeated_rows_keep_their_text(spark):
+    one, two, three = sorted(" ".join(prose(60)) for _ in range(3))
+    shared = " ".join(prose(40))
+    rows = [(1, one), (1, one), (2, two), (2, two + shared), (2, three + shared), (3, one + shared), (None, one), (None, one)]
+    got = [(r.doc_id, r.n_bytes, r.kept.decode(errors="ignore")) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert Counter((i, n) for i, n, _ in got) == Counter((i, len(text.encode())) for i, text in rows[1:])
+    assert {(1, one), (2, two), (2, three), (None, one)} <= {(i, kept) for i, _, kept in got}
+
+
 def test_common_prefixes_group_equal_strings():
     text = np.frombuffer((b"abcdefg" * 40 + b"x" * 130 + b"abcdefg" * 20), np.uint8)
     order, group = common_prefixes(text, 100)
