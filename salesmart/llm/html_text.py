@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -32,6 +33,11 @@ CLUTTER = frozenset(
     "cookie cookies consent gdpr notice notification popup modal overlay newsletter subscribe subscription signup login paywall share sharing social related recommended trending "
     "comment comments respond replies disqus widget toolbar pagination pager contentinfo complementary search".split()
 )
+#: Those of them that never mark a wrapper of the page's own text.
+APART = frozenset("cookie cookies consent gdpr notice notification popup newsletter related recommended trending comment comments respond replies disqus".split())
+APART_TAGS = frozenset("nav aside footer dialog menu".split())
+#: Names that tell how a page is laid out, such as has-sidebar and content-sidebar-wrap.
+_LAYOUT = re.compile(r"(?:has|with|without|no)-.*|.*sidebar-(?:wrap|wrapper|layout)|.*-(?:has|with|no)-sidebar")
 ARTICLE = frozenset("article articlebody main maincontent content entry post story".split())
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"<]*\"|'[^'<]*'|[^>\"'])*(?:>|\Z)|[^>]*(?:>|\Z))", re.S)
@@ -39,27 +45,40 @@ _NAMES = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=>]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
-def _marks(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element is an article, and whether it is page furniture."""
-    names = {w for value in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower())} if "=" in attributes else set()
-    clutter = tag in CLUTTER_TAGS or (tag == "header" and not in_article) or not CLUTTER.isdisjoint(names) or bool(attributes and _HIDDEN.search(attributes))
-    return tag in ("article", "main") or not ARTICLE.isdisjoint(names), clutter and tag not in ("article", "body", "html")
+def _marks(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
+    """Whether an element is an article, and how it is marked as page furniture: "hidden", "apart", "perhaps" or not at all.
+
+    Perhaps: the mark may as well stand at a wrapper of the whole page.
+    """
+    values = [re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower().replace("_", "-") for value in _NAMES.findall(attributes) for name in value.strip("\"'").split()] if "=" in attributes else []
+    names = {w for value in values if not _LAYOUT.fullmatch(value) for w in re.split(r"[^a-z]+", value)}
+    article = tag in ("article", "main") or not ARTICLE.isdisjoint(names)
+    if attributes and _HIDDEN.search(attributes) and tag not in ("article", "body", "html"):
+        return article, "hidden"
+    if tag in ("article", "main", "body", "html"):
+        return article, "apart" if tag == "main" and not APART.isdisjoint(names) else ""
+    if tag in APART_TAGS or not APART.isdisjoint(names):
+        return article, "apart"
+    return article, "perhaps" if tag in CLUTTER_TAGS or (tag == "header" and not in_article) or not CLUTTER.isdisjoint(names) else ""
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Text, words, linked words, in an article, in page furniture: of every block with text, in page order.
 
     Unclosed and misnested tags are taken as browsers would in the simple cases: an end tag closes
-    everything opened since its start tag, and is ignored without one.
+    everything opened since its start tag, and is ignored without one. An article or main element inside
+    furniture is the page's text, unless that is hidden or set apart from the text, as comments are. Nor is an
+    element furniture that holds most words of the page, with the same exceptions.
     """
     blocks, pieces = [], []
-    open_elements: list[tuple[str, bool, bool]] = []
+    # tag, in an article, marks of the furniture around it: how and a number
+    open_elements: list[tuple[str, bool, tuple[tuple[str, int], ...]]] = []
     linked, at, unseen = False, 0, ""
 
     def close() -> None:
         whole = " ".join(html.unescape("".join(t for t, _ in pieces)).split())
         if whole:
-            _, article, clutter = open_elements[-1] if open_elements else ("", False, False)
+            _, article, clutter = open_elements[-1] if open_elements else ("", False, ())
             links = sum(len(html.unescape(t).split()) for t, link in pieces if link)
             blocks.append((whole, whole.count(" ") + 1, links, article, clutter))
         pieces.clear()
@@ -96,13 +115,19 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             elif tag not in EMPTY:
                 if open_elements and tag in ("p", "li", "td", "tr", "dt", "dd", "option") and open_elements[-1][0] == tag:
                     open_elements.pop()
-                _, article, clutter = open_elements[-1] if open_elements else ("", False, False)
+                _, article, clutter = open_elements[-1] if open_elements else ("", False, ())
                 here, bad = _marks(tag, found[3], article)
-                open_elements.append((tag, article or here, clutter or bad))
+                if tag in ("article", "main"):
+                    clutter = tuple(mark for mark in clutter if mark[0] != "perhaps")
+                open_elements.append((tag, article or here, (*clutter, (bad, at)) if bad else clutter))
     if at < len(page):
         pieces.append((page[at:], linked))
     close()
-    return blocks
+    held = Counter()
+    for _, words, links, _, clutter in blocks:
+        held.update({mark: words - links for mark in clutter})
+    most = sum(words - links for _, words, links, _, _ in blocks) / 2
+    return [(*block, any(mark[0] != "perhaps" or held[mark] <= most for mark in clutter)) for *block, clutter in blocks]
 
 
 def block_measures(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:

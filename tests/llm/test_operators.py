@@ -210,6 +210,17 @@ def test_page_text_keeps_the_article_alone(spark):
     assert {r.page_id: r.text for r in main_text(pages).collect()} == {1: "Café\nTwo words more\nA last one", 2: "", 3: ""}
 
 
+def test_marked_wrappers_keep_the_article(spark):
+    body = "".join(f"<p>{' '.join(prose(40))}</p>" for _ in range(4))
+    text = "\n".join(body[3:-4].split("</p><p>"))
+    aside = "<aside class=sidebar><p>Most read</p></aside><div id=comments><article><p>I like it</p></article></div>"
+    wrappers = ["<div class='content-sidebar-wrap'>", "<div class='has-sidebar'>", "<form id=page>", "<div class='paywall promo'>", "<div class='page no-banner'>"]
+    pages = [w + inner + aside for w in wrappers for inner in (f"<main>{body}</main>", f"<article>{body}</article>", f"<div>{body}</div>")]
+    pages.append(f"<div class=banner><p>Buy now</p></div>{body}<div hidden><main>{body}</main></div>")
+    made = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text(made).collect()} == dict.fromkeys(range(len(pages)), text)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schemas = {"add": {"properties": {"a": {"type": "integer"}, "b": {"type": "number"}}, "required": ["a"]}}
     # made-up tool use
