@@ -2,27 +2,46 @@
 
 Each takes the documents that the stage before it kept, with the columns doc_id, text, lang, source and
 n_chars, and returns those it keeps with the same columns; the last adds what the mix takes.
-Documents without an id cannot be told apart by later stages and are dropped by the first.
+Later stages tell documents apart by their ids, so the first gives a new id to those that have none or share one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import benchmark_overlaps
 from salesmart.llm.ngram_join import similar_documents
+from salesmart.llm.prefilter import split_by_keys
 from salesmart.llm.quality_votes import judge_quality
 from salesmart.llm.repeated_bytes import remove_repeats
 from salesmart.llm.source_mix import mix_sources
+from salesmart.llm.storage import saved
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """The distinct documents, each with a doc_id of its own.
+
+    An id that only one document has stays. Documents that share an id, or have none, get negative ids
+    made from their content, the same in every run.
+    """
+    counts = docs.groupBy("doc_id").count()
+    repeated = saved(counts.where("count > 1 or doc_id is null").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    several, single = split_by_keys(docs, repeated, "doc_id")
+    shares = F.col("doc_id").isNull() | (F.count("*").over(Window.partitionBy("doc_id")) > 1)
+    content = F.xxhash64(*docs.columns).bitwiseOR(F.lit(-(2**63)))
+    renamed = several.distinct().withColumn("shares", shares).withColumn("doc_id", F.when(F.col("shares"), content).otherwise(F.col("doc_id")))
+    return saved(renamed.select(*docs.columns)).unionByName(single)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep; a repeated id keeps one of its rows."""
-    kept = judge_quality(docs).groupBy("doc_id").agg(F.min("kept").alias("kept")).where("kept").select("doc_id")
-    return docs.select(*COLUMNS).join(kept, "doc_id", "semi").dropDuplicates(["doc_id"])
+    """Documents that the quality rules keep, each judged by its own text."""
+    own = with_own_ids(docs.select(*COLUMNS))
+    return own.join(judge_quality(own).where("kept").select("doc_id"), "doc_id", "semi").select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from salesmart.llm.quality_classifier import score_quality
 from salesmart.llm.quality_votes import judge_quality
 from salesmart.llm.repeated_bytes import common_prefixes, remove_repeats
 from salesmart.llm.source_mix import mix_sources
+from salesmart.llm.stages import keep_good_quality
 from salesmart.llm.token_counts import count_tokens
 from salesmart.llm.tool_calls import link_tool_calls
 from salesmart.llm.toxicity import score_toxicity
@@ -133,6 +134,15 @@ def test_rules_reject_each_kind_of_junk(spark):
     assert {r.doc_id for r in rows if r.kept} == set(range(60))
 
 
+def test_good_documents_with_clashing_ids_are_kept(spark):
+    good = [" ".join(prose(120)) for _ in range(5)]
+    rows = [(1, good[0]), (1, good[1]), (1, "too short"), (2, good[2]), (2, good[2]), (None, good[3]), (3, good[4])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = keep_good_quality(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(good) and len({r.doc_id for r in kept}) == 5
+    assert {r.doc_id for r in kept if r.text in (good[2], good[4])} == {2, 3} and None not in {r.doc_id for r in kept}
+
+
 def test_mix_meets_its_targets(docs):
     rows = mix_sources(docs).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mix_sources(docs).collect()))
