@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from salesmart.llm.decontamination import benchmark_overlaps
 from salesmart.llm.html_text import main_text
 from salesmart.llm.ngram_join import similar_documents
+from salesmart.llm.phrases import mine_phrases
+from salesmart.llm.pieces import decode_pieces, encode_pieces
 from salesmart.llm.quality_classifier import score_quality
 from salesmart.llm.quality_votes import judge_quality
 from salesmart.llm.repeated_bytes import remove_repeats
 from salesmart.llm.source_mix import mix_sources
+from salesmart.llm.spellings import count_words, group_spellings
 from salesmart.llm.token_counts import count_tokens
 from salesmart.llm.toxicity import score_toxicity
 
@@ -75,3 +78,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document as piece ids, and as the text that these give back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = decode_pieces(encode_pieces(table(spark, folder, "documents"), model), model)
+    return texts.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents, some of them misspelled on purpose, with the usual form of each."""
+    return group_spellings(count_words(table(spark, folder, "documents"), slips=97))
