@@ -46,13 +46,8 @@ class Words(NamedTuple):
     leads: np.ndarray  # whether the next word belongs to the same piece
 
 
-def _pair_keys(words: Words) -> np.ndarray:
-    """A key for each word and the next; the last one means nothing."""
-    return mix(words.keys * U64(3) + np.append(words.keys[1:], U64(0)))
-
-
-def _triple_keys(words: Words, pairs: np.ndarray) -> np.ndarray:
-    return mix(pairs * U64(5) + np.append(words.keys[2:], np.zeros(min(2, len(pairs)), U64)))
+def _pair_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return mix(first * U64(3) + last)
 
 
 def _read(batch: pa.RecordBatch) -> Iterator[Words]:
@@ -82,7 +77,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in _read(batch):
             keys, first, n = np.unique(words.keys, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(words.rows[first])), pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "key", "n"])
+            text = words.data.tobytes()
+            names = [text[a:b].lower() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
+            langs = batch.column(0).take(pa.array(words.rows[first]))
+            yield pa.RecordBatch.from_arrays([langs, pa.array(keys.view(np.int64)), pa.array(names, pa.binary()), pa.array(n)], ["lang", "key", "word", "n"])
 
 
 def _bit_table(keys: DataFrame) -> np.ndarray:
@@ -100,47 +98,45 @@ def _may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[(place >> U64(6)).astype(np.int64)] >> (place & U64(63))) & U64(1) > 0
 
 
+def _distinct(one: np.ndarray, two: np.ndarray, names: list[str]) -> pa.RecordBatch:
+    """The distinct pairs of the values at the same places, with their number."""
+    _, at, n = np.unique(_pair_keys(one, two), return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(one[at].view(np.int64)), pa.array(two[at].view(np.int64)), pa.array(n)], [*names, "n"])
+
+
 def _count_pairs(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of words that may both be frequent."""
+    """Pairs of neighbouring words that may both be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in _read(batch):
                 good = _may_hold(frequent.value, words.keys)
-                keys, n = np.unique(_pair_keys(words)[words.leads & good & np.append(good[1:], False)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+                at = np.flatnonzero(words.leads[:-1] & good[:-1] & good[1:])
+                yield _distinct(words.keys[at], words.keys[at + 1], ["first", "last"])
 
     return run
 
 
-_FOUND = "lang string, key long, first long, middle long, last long, head long, tail long, phrase binary, n long"
-
-
-def _collect_phrases(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs that may be frequent, and triples of two such pairs, with the keys of their parts and their text."""
+def _count_triples(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Triples of words as two overlapping pairs that may both be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in _read(batch):
-                pairs = _pair_keys(words)
-                triples = _triple_keys(words, pairs)
-                good = words.leads & _may_hold(frequent.value, pairs)
-                text = words.data.tobytes()
-                for size, keys, at in ((2, pairs, np.flatnonzero(good)), (3, triples, np.flatnonzero(good[:-1] & good[1:]))):
-                    found, which, n = np.unique(keys[at], return_index=True, return_counts=True)
-                    at = at[which]
-                    inner = np.full(len(at), size == 2)  # pairs have no inner parts
-                    keyed = [(found, None), (words.keys[at], None), (words.keys[at + 1], inner), (words.keys[at + size - 1], None), (pairs[at], inner), (pairs[at + size - 2], inner)]
-                    span = zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist(), strict=True)
-                    columns = [
-                        batch.column(0).take(pa.array(words.rows[at])), *(pa.array(k.view(np.int64), mask=mask) for k, mask in keyed),
-                        pa.array([text[a:b] for a, b in span], pa.binary()), pa.array(n),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _FOUND.split(", ")])
+                pairs = _pair_keys(words.keys[:-1], words.keys[1:])
+                good = words.leads[:-1] & _may_hold(frequent.value, pairs)
+                at = np.flatnonzero(good[:-1] & good[1:])
+                yield _distinct(pairs[at], pairs[at + 1], ["head", "tail"])
 
     return run
 
 
+def _name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = _pair_keys(*(batch.column(i).to_numpy().view(U64) for i in (0, 1)))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], [*batch.schema.names, "key"])
+
+
 class PhraseTrie:
     """A double-array trie over word codes: from state s, the code c leads to t = base[s] + c if check[t] is s."""
 
@@ -253,19 +249,27 @@ def mine_phrases(docs: DataFrame, least: int = 10, most: int = 2000, covered: in
     share = docs.sparkSession.sparkContext.broadcast
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
-    words = saved(texts.mapInArrow(_count_words, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")))
-    frequent = words.where(F.col("n") >= least).select("key", "n")
-    pairs = texts.mapInArrow(_count_pairs(share(_bit_table(frequent))), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    collected = texts.mapInArrow(_collect_phrases(share(_bit_table(pairs.where(F.col("n") >= least)))), _FOUND)
-    parts = ["lang", "key", "first", "middle", "last", "head", "tail"]
-    found = saved(collected.groupBy(*parts).agg(F.sum("n").alias("n"), F.min("phrase").alias("phrase")).where(F.col("n") >= least))
-
-    longer = found.where("head is not null").select(F.explode(F.array("head", "tail")).alias("key"), F.col("n").alias("longer")).groupBy("key").agg(F.max("longer").alias("longer"))
-    alone = found.join(longer, "key", "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("n")))
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    phrase = F.regexp_replace(F.translate(F.col("phrase").cast("string"), capitals, capitals.lower()), "[ \t]+", " ")
-    counts = frequent.unionByName(found.where("head is null").select("key", "n")).unionByName(found.where("head is not null").select("key", "n"))
-    best = saved(_ranked(_scored(alone.select(*parts, phrase.alias("phrase")), counts), most).select(*parts, "phrase"))
+    often = F.col("n") >= least
+    words = saved(texts.mapInArrow(_count_words, "lang string, key long, word binary, n long").groupBy("lang", "key", "word").agg(F.sum("n").alias("n")))
+    frequent = words.where(often)
+    pairs = texts.mapInArrow(_count_pairs(share(_bit_table(frequent))), "first long, last long, n long").groupBy("first", "last").agg(F.sum("n").alias("n"))
+    pairs = saved(pairs.where(often).mapInArrow(_name_pairs, "first long, last long, n long, key long"))
+    triples = texts.mapInArrow(_count_triples(share(_bit_table(pairs))), "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("n"))
+    triples = saved(triples.where(often).withColumn("key", F.xxhash64("head", "tail")))
+
+    longer = triples.select(F.explode(F.array("head", "tail")).alias("key"), F.col("n").alias("longer")).groupBy("key").agg(F.max("longer").alias("longer"))
+    alone = pairs.join(longer, "key", "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("n")))
+    heads = pairs.select(F.col("key").alias("head"), "first", F.col("last").alias("middle"))
+    tails = pairs.select(F.col("key").alias("tail"), "last")
+    phrases = triples.join(heads, "head").join(tails, "tail").unionByName(alone.drop("longer"), allowMissingColumns=True).drop("n")
+    counts = frequent.select("key", "n").unionByName(pairs.select("key", "n")).unionByName(triples.select("key", "n"))
+    scored = _scored(phrases.join(frequent.select(F.col("key").alias("first"), "lang"), "first"), counts)
+    # equal scores are told apart by their words, which only those in reach of the last place need
+    near = scored.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a")))).where(F.col("place") <= most)
+    for part in ("first", "middle", "last"):
+        near = near.join(frequent.select(F.col("key").alias(part), F.col("word").cast("string").alias(f"{part} word")), part, "left")
+    named = near.withColumn("phrase", F.concat_ws(" ", "first word", "middle word", "last word"))
+    best = saved(_ranked(named, most).select("lang", "key", "first", "middle", "last", "head", "tail", "phrase"))
 
     total = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return _ranked(_scored(best, _exact_counts(texts, best)), most).join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -26,9 +26,9 @@ from salesmart.llm.text_arrays import column_bytes, hash_words, slices
 
 SPACE = "▁"
 #: Text bytes encoded at once.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 #: Words that a worker remembers, and their longest length in bytes.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 REMEMBERED_BYTES = 64
 
 
@@ -191,8 +191,8 @@ def _encoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 
         for batch in batches:
             text = pc.replace_substring(pc.fill_null(batch.column(1), ""), SPACE, " ")
-            text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(" ", text, ""))
-            data, offsets = column_bytes(text)
+            data, offsets = column_bytes(pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(" ", text, "")))
+            del text
             for row, stop in slices(offsets, TEXT_BYTES):
                 part, at = data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
                 space, line = part == 0x20, part == 0x0A
