@@ -231,9 +231,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     first = sets.groupBy(*same).agg(F.min("node").alias("first"))
     copies = saved(sets.select("node", *same).distinct().join(first, same).select("node", "first"))
 
+    # of equal sets one is signed; the others may be among them only where the filter takes their ids for it
+    alone, _ = split_by_keys(texts, first.select(F.col("first").alias("node")), "node")
     by_sign = Window.partitionBy("signature").orderBy("node")
     pairs = (
-        texts.mapInArrow(_sign(words, percent), "node long, signature long")
+        alone.mapInArrow(_sign(words, percent), "node long, signature long")
         .select("node", F.lag("node").over(by_sign).alias("other"), F.col("signature").bitwiseAND((1 << BAND_BITS) - 1).alias("band"))
         .where("other is not null and node != other")
         .distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ TYPES = {
     "array": "^ARRAY<.*",
     "object": "^OBJECT<.*",
 }
-#: Longest chain of calls that need each other's results.
-MOST_DEPTH = 1000
+#: Groups that rows without an id are spread over.
+SPREAD = 1024
 
 
 def problem(name: Column, arguments: Column, schemas: Mapping[str, Mapping]) -> Column:
@@ -43,40 +44,52 @@ def problem(name: Column, arguments: Column, schemas: Mapping[str, Mapping]) ->
     return found
 
 
-def call_depths(needs: DataFrame) -> DataFrame:
-    """(call_id, depth) of all calls that need others: one more than the deepest call they need.
+def call_delays(needs: DataFrame) -> DataFrame:
+    """(call_id, delay) of the calls that position alone does not put behind those they need; the others have delay 0.
 
-    needs has call_id and needed_id. A call in a circle, or behind one, has a null depth. A pass settles
-    the calls whose needs were settled before, so there are as many passes as the longest chain has calls.
+    needs has call_id, needed_id and backward, which is true where the needed call does not come first by
+    position. Only calls with such a need, and those that need them in turn, are looked at. Their delay is one more than the
+    deepest call they need, and null for a call in a circle or behind one. There are as many passes as the
+    longest chain of such calls, and each writes down only what it settles.
     """
-    open_needs = saved(needs.distinct())
-    depths = None
-    for depth in range(1, MOST_DEPTH + 1):
-        waiting = open_needs.select(F.col("call_id").alias("needed_id")).distinct()
-        blocked = open_needs.join(waiting, "needed_id", "semi").select("call_id").distinct()
-        ready = open_needs.select("call_id").distinct().join(blocked, "call_id", "anti").withColumn("depth", F.lit(depth))
-        depths = saved(ready if depths is None else depths.unionByName(ready))
-        rest = saved(open_needs.join(blocked, "call_id", "semi"))
-        if rest.isEmpty() or rest.count() == open_needs.count():
-            return depths.unionByName(rest.select("call_id", F.lit(None).cast("int").alias("depth")).distinct())
-        open_needs = rest
-    raise ValueError(f"calls need each other over more than {MOST_DEPTH} steps")
+    needs = saved(needs.distinct())
+    late = saved(needs.where("backward").select("call_id").distinct())
+    fresh = late
+    while not fresh.isEmpty():
+        behind = needs.join(fresh.select(F.col("call_id").alias("needed_id")), "needed_id", "semi").select("call_id").distinct()
+        fresh = saved(behind.join(late, "call_id", "anti"))
+        late = saved(late.unionByName(fresh)) if not fresh.isEmpty() else late
+    schema, parts = late.withColumn("delay", F.lit(None).cast("int")), []
+    rest = late
+    inner = saved(needs.join(late, "call_id", "semi").join(late.select(F.col("call_id").alias("needed_id")), "needed_id", "semi"))
+    while not rest.isEmpty():
+        blocked = saved(inner.select("call_id").distinct())
+        ready = saved(rest.join(blocked, "call_id", "anti").withColumn("delay", F.lit(len(parts) + 1)))
+        if ready.isEmpty():
+            parts.append(rest.withColumn("delay", F.lit(None).cast("int")))
+            break
+        parts.append(ready)
+        rest = blocked
+        inner = saved(inner.join(ready.select(F.col("call_id").alias("needed_id")), "needed_id", "anti"))
+    return reduce(DataFrame.unionByName, parts, schema.limit(0))
 
 
 def _keyed(rows: DataFrame, side: int, *order: str) -> DataFrame:
     """Adds key: conversation, id and place, 0 for the first row of an id. Later rows and those without an id have a place of their own on each side."""
-    nth = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(F.col("position").asc_nulls_last(), *order))
-    place = F.when((nth == 1) & F.col("call_id").isNotNull(), 0).otherwise(side * nth)
+    spread = F.when(F.col("call_id").isNull(), F.pmod(F.xxhash64("position", *order), F.lit(SPREAD))).otherwise(0)
+    rows = rows.withColumn("spread", spread)
+    nth = F.row_number().over(Window.partitionBy("conv_id", "call_id", "spread").orderBy(F.col("position").asc_nulls_last(), *order))
+    place = F.when((nth == 1) & F.col("call_id").isNotNull(), 0).otherwise(side * (nth.cast("long") * SPREAD + F.col("spread")))
     return rows.withColumn("place", place).withColumn("key", F.struct("conv_id", "call_id", "place"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """(conv_id, call_id, depth, position, name, problem, n_results, record): one row for each call, with its result, and for each other result.
+    """(conv_id, call_id, delay, position, name, problem, n_results, record): one row for each call, with its result, and for each other result.
 
     calls has conv_id, call_id, position, name, arguments (JSON text) and needs (ids of the calls whose
     results it uses, or null); results has conv_id, call_id, position and content. Ids hold within a
-    conversation. Sorting a conversation by depth and position puts every call behind those it needs; ids
-    that no call has are ignored. record is the call with its result as JSON with sorted keys and no spaces.
+    conversation. Sorting a conversation by delay and position puts every call behind those it needs: delay is 0 where
+    position does so already, more for calls that need a later one, and null in a circle. Needed ids that no call has are ignored. record is the call with its result as JSON with sorted keys and no spaces.
 
     The first call of an id by position is linked to its first result. Every further call or result of the
     id is a row of its own with the problem "repeated id", and every one without an id has the problem
@@ -84,23 +97,24 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     "no result" unless their arguments are at fault. n_results counts the results of an id in its first
     row, and is 0 in the others.
     """
-    asked = saved(_keyed(calls.select("conv_id", "call_id", "position", "name", "arguments", "needs"), 1, "name", "arguments", "needs").drop("conv_id", "call_id", "place"))
+    asked = saved(_keyed(calls.select("conv_id", "call_id", "position", "name", "arguments", "needs"), 1, "name", "arguments", "needs").drop("conv_id", "call_id", "place", "spread"))
     answered = _keyed(results.select("conv_id", "call_id", "position", "content"), -1, "content").select(
         "key", F.struct("position", "content").alias("answer"),
-        F.when(F.col("place") == 0, F.count("*").over(Window.partitionBy("conv_id", "call_id"))).alias("n_results"),
+        F.when(F.col("place") == 0, F.count("*").over(Window.partitionBy("conv_id", "call_id", "spread"))).alias("n_results"),
     )
-    needed = F.struct(F.col("key.conv_id").alias("conv_id"), F.col("need").alias("call_id"), F.lit(0).alias("place"))
-    needs = asked.select("key", F.explode("needs").alias("need")).where("need is not null").select(F.col("key").alias("call_id"), needed.alias("needed_id"))
-    depths = call_depths(needs.join(asked.select(F.col("key").alias("needed_id")), "needed_id", "semi").select("call_id", "needed_id"))
-    deep = depths.select(F.col("call_id").alias("key"), "depth", F.lit(True).alias("deep"))
+    needed = F.struct(F.col("key.conv_id").alias("conv_id"), F.col("need").alias("call_id"), F.lit(0).cast("long").alias("place"))
+    needs = asked.select("key", "position", F.explode("needs").alias("need")).where("need is not null").select(F.col("key").alias("call_id"), needed.alias("needed_id"), "position")
+    backward = ~F.coalesce(F.col("first") < F.col("position"), F.lit(False))
+    delays = call_delays(needs.join(asked.select(F.col("key").alias("needed_id"), F.col("position").alias("first")), "needed_id").select("call_id", "needed_id", backward.alias("backward")))
+    deep = delays.select(F.col("call_id").alias("key"), "delay", F.lit(True).alias("deep"))
     linked = asked.withColumn("asked", F.lit(True)).join(deep, "key", "left").join(answered, "key", "full")
     parsed = linked.withColumn("arguments", F.try_parse_json("arguments")).withColumn("call_id", F.col("key.call_id"))
     fault = F.when(F.col("call_id").isNull(), "no id").when(F.col("key.place") != 0, "repeated id").when(F.col("asked").isNull(), "no call").otherwise(
-        F.coalesce(problem(F.col("name"), F.col("arguments"), schemas), F.when(F.col("deep") & F.col("depth").isNull(), "circular"), F.when(F.col("answer").isNull(), "no result"))
+        F.coalesce(problem(F.col("name"), F.col("arguments"), schemas), F.when(F.col("deep") & F.col("delay").isNull(), "circular"), F.when(F.col("answer").isNull(), "no result"))
     )
     record = F.to_json(F.struct("arguments", "call_id", "name", F.col("answer.content").alias("result")))
     return parsed.select(
-        "key.conv_id", "call_id", F.when(F.col("deep"), F.col("depth")).otherwise(F.when(F.col("asked"), 0)).alias("depth"),
+        "key.conv_id", "call_id", F.when(F.col("deep"), F.col("delay")).otherwise(F.when(F.col("asked"), 0)).alias("delay"),
         F.when(F.col("asked"), F.col("position")).otherwise(F.col("answer.position")).alias("position"), "name",
         fault.alias("problem"), F.coalesce("n_results", F.lit(0)).alias("n_results"), record.alias("record"),
     )

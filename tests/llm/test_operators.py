@@ -239,8 +239,8 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     results = spark.createDataFrame([(1, "x", 1, "2.5"), (1, "x", 2, "again"), (1, "lost", 0, "?")], "conv_id long, call_id string, position long, content string")
     linked = link_tool_calls(made, results, schemas).collect()
     assert [r.record for r in linked if r.problem == "repeated id"] == ['{"call_id":"x","result":"again"}'] and len(linked) == 7
-    got = {r.call_id: (r.depth, r.problem, r.n_results) for r in linked if r.problem != "repeated id"}
-    assert got == {"x": (0, None, 2), "y": (1, "a is no integer", 0), "z": (2, "unknown tool", 0), "p": (None, "circular", 0), "q": (None, "circular", 0), "lost": (None, "no call", 1)}
+    got = {r.call_id: (r.delay, r.problem, r.n_results) for r in linked if r.problem != "repeated id"}
+    assert got == {"x": (0, None, 2), "y": (0, "a is no integer", 0), "z": (0, "unknown tool", 0), "p": (None, "circular", 0), "q": (None, "circular", 0), "lost": (None, "no call", 1)}
     record = link_tool_calls(made, results, schemas).where("call_id = 'x' and problem is null").first().record
     assert record == '{"arguments":{"a":1,"b":1.5},"call_id":"x","name":"add","result":"2.5"}'
 
@@ -253,14 +253,30 @@ def test_ids_hold_within_a_conversation_and_no_row_is_lost(spark):
     results = [(c, "call_0", 1, f"r{c}") for c in (1, 2, None)] + [(1, "call_0", 5, "late"), (2, "call_1", 3, "stray"), (1, None, 7, "unknown")]
     made = spark.createDataFrame(calls, "conv_id long, call_id string, position long, name string, arguments string, needs array<string>")
     answers = spark.createDataFrame(results, "conv_id long, call_id string, position long, content string")
-    got = {(r.conv_id, r.position): (r.call_id, r.depth, r.problem, r.n_results, r.record.partition('"result":')[2]) for r in link_tool_calls(made, answers, schemas).collect()}
+    got = {(r.conv_id, r.position): (r.call_id, r.delay, r.problem, r.n_results, r.record.partition('"result":')[2]) for r in link_tool_calls(made, answers, schemas).collect()}
     assert got == {
         (1, 0): ("call_0", 0, None, 2, '"r1"}'), (2, 0): ("call_0", 0, None, 1, '"r2"}'), (None, 0): ("call_0", 0, None, 1, '"rNone"}'),
-        (1, 2): ("call_1", 1, "no result", 0, ""), (None, 2): ("call_1", 1, "no result", 0, ""), (1, 4): ("call_0", 2, "repeated id", 0, ""), (1, 5): ("call_0", None, "repeated id", 0, '"late"}'),
+        (1, 2): ("call_1", 0, "no result", 0, ""), (None, 2): ("call_1", 0, "no result", 0, ""), (1, 4): ("call_0", 0, "repeated id", 0, ""), (1, 5): ("call_0", None, "repeated id", 0, '"late"}'),
         (2, 3): ("call_1", None, "no call", 1, '"stray"}'), (1, 6): (None, 0, "no id", 0, ""), (1, 7): (None, None, "no id", 0, '"unknown"}'),
     }
 
 
+def test_long_chains_of_calls_come_in_order(spark):
+    schemas = {"add": {"properties": {"a": {"type": "integer"}}}}
+    # made-up tool use: 2,000 calls that each need the one before, and some that need later ones
+    calls = [(1, f"c{i}", i, "add", '{"a":1}', [f"c{i - 1}"] if i else None) for i in range(2000)]
+    later = {0: [5], 1: [0, 9], 2: [8, 8], 3: [2], 4: [4], 5: [], 6: [4], 7: [None], 8: [1], 9: [5]}
+    calls += [(2, f"c{i}", i // 2, "add", '{"a":1}', [f"c{n}" for n in needs]) for i, needs in later.items()]
+    made = spark.createDataFrame(calls, "conv_id long, call_id string, position long, name string, arguments string, needs array<string>")
+    rows = link_tool_calls(made, spark.createDataFrame([], "conv_id long, call_id string, position long, content string"), schemas).collect()
+    place = {(r.conv_id, r.call_id): (r.delay, r.position) for r in rows}
+    assert len(rows) == len(calls) and {r.call_id for r in rows if r.problem == "circular"} == {"c4", "c6"}
+    for conv, call, _, _, _, needs in calls:
+        for need in needs or ():
+            if (conv, need) in place and place[conv, call][0] is not None:
+                assert place[conv, need] < place[conv, call]
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     for result in (similar_documents(empty), remove_repeats(empty), judge_quality(empty), mix_sources(empty), score_quality(empty, empty)):
         assert result.count() == 0
