@@ -28,7 +28,7 @@ SPACE = "▁"
 #: Text bytes encoded at once.
 TEXT_BYTES = 1 << 20
 #: Words that a worker remembers, and their longest length in bytes.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
 REMEMBERED_BYTES = 64
 
 
@@ -98,6 +98,11 @@ class MergePieces:
         """Answers of compatible() that were given before; every piece fits at the start."""
         return _Remembered(self)
 
+    @cached_property
+    def words(self) -> dict[int, bytes]:
+        """Ids of the words that this worker met before, in this task or an earlier one."""
+        return {}
+
     @cached_property
     def finder(self):
         """An Aho-Corasick automaton of all pieces that merges can make."""
@@ -174,7 +179,7 @@ def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _encoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: MergePieces = shared.value
-        cache: dict[int, bytes] = {}
+        cache = pieces.words
 
         def encoded(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> list[bytes]:
             found = []
