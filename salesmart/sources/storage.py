@@ -1,26 +1,25 @@
-"""Tables that are replaced whole or not at all.
-
-A table lives under ``<root>/<name>``. Each write lands in a fresh version
-folder; only after it is complete (and, for gated tables, checked) is a
-one-row commit record appended to ``<root>/<name>/_commits``. Readers take the
-latest committed version, so a write that stops half way leaves the earlier
-version in force, and a rerun simply writes and commits a new version.
-Any Hadoop-compatible URI works as the root (local, HDFS, object stores).
+"""Plain Parquet tables that are replaced whole or not at all.
+
+The table ``name`` is the Parquet folder ``<root>/<name>``, which any tool can open. New rows are first written
+and checked in a staging area beside the tables. Only rows that pass are put in place, through Spark's
+overwrite. If that is interrupted, the checked copy is still staged, and the next use of the table puts it in
+place first. Afterwards the staging area holds no rows, so neither refused nor replaced copies stay in storage.
+Any Hadoop-compatible URI works as the root (local, HDFS, object stores). One job at a time may write a table.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+STAGING = "_staging"
+#: A file of this name in a staged table says that its rows passed their checks.
+CHECKED = "_CHECKED"
 
 
 class TableStore:
-    """Versioned Parquet tables under one root URI."""
+    """Parquet tables under one root URI."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -29,54 +28,61 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commits(self, name: str) -> str:
-        return f"{self.path(name)}/_commits"
+    def _staged(self, name: str) -> str:
+        return self.path(f"{STAGING}/{name}")
+
+    def _file(self, path: str):
+        """A path and its file system."""
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark._jsc.hadoopConfiguration()), found
+
+    def _there(self, path: str) -> bool:
+        files, found = self._file(path)
+        return files.exists(found)
 
-    def current_version(self, name: str) -> str | None:
-        """Folder of the latest committed version of ``name``, or None."""
-        try:
-            commits = self.spark.read.schema("version string, committed_at long").json(
-                self._commits(name)
-            )
-            latest = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
-        except AnalysisException:
-            return None
-        return None if latest is None else f"{self.path(name)}/{latest['version']}"
+    def _put_in_place(self, name: str) -> None:
+        staged = self.spark.read.parquet(self._staged(name))
+        staged.write.mode("overwrite").parquet(self.path(name))
+        self._empty_stage(name, staged)
+
+    def _empty_stage(self, name: str, staged: DataFrame) -> None:
+        self.spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(self._staged(name))
+
+    def _settle(self, name: str) -> None:
+        """Finish a replacement that was interrupted after its checks."""
+        if self._there(f"{self._staged(name)}/{CHECKED}"):
+            self._put_in_place(name)
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+        self._settle(name)
+        return self._there(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(version)
-
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as a new, not yet visible, version; return its folder name."""
-        version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
-        return version
-
-    def commit(self, name: str, version: str) -> None:
-        """Make a staged version the current one."""
-        record = self.spark.createDataFrame(
-            [(version, time.time_ns())], "version string, committed_at long"
-        )
-        record.coalesce(1).write.mode("append").json(self._commits(name))
-
-    def replace(
-        self, name: str, df: DataFrame, gate: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
-        """Write ``df`` as the new version of ``name`` and return it as read back.
-
-        ``gate`` receives the written rows and may raise to refuse them; the
-        refused version is never committed, so the earlier one stays current.
-        The rows are computed once: checks and later readers use the files.
-        """
-        version = self.stage(name, df)
-        written = self.spark.read.parquet(f"{self.path(name)}/{version}")
+        if not self.exists(name):
+            raise FileNotFoundError(f"there is no table {name} under {self.root}")
+        return self.spark.read.parquet(self.path(name))
+
+    def stage(self, name: str, df: DataFrame, gate: Callable[[DataFrame], None] | None = None) -> None:
+        """Write ``df`` beside the table and check it; rows that ``gate`` refuses are dropped again."""
+        self._settle(name)
+        df.write.mode("overwrite").parquet(self._staged(name))
+        staged = self.spark.read.parquet(self._staged(name))
         if gate is not None:
-            gate(written)
-        self.commit(name, version)
-        return written
+            try:
+                gate(staged)
+            except Exception:
+                self._empty_stage(name, staged)
+                raise
+        files, marker = self._file(f"{self._staged(name)}/{CHECKED}")
+        files.create(marker).close()
+
+    def replace(self, name: str, df: DataFrame, gate: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Make ``df`` the rows of table ``name`` and return them as read back.
+
+        ``gate`` receives the written rows and may raise to refuse them; the table then stays as it was. ``df`` is
+        computed once, and may be made from the table's own earlier rows.
+        DataFrames that were read from the table before must be read again.
+        """
+        self.stage(name, df, gate)
+        self._put_in_place(name)
+        return self.spark.read.parquet(self.path(name))

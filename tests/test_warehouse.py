@@ -33,11 +33,36 @@ def test_replace_keeps_old_version_when_gate_fails(spark):
     assert [r.k for r in store.read("t").collect()] == [3]
 
 
-def test_uncommitted_version_is_invisible(spark):
+def test_interrupted_replacement_is_finished_later(spark):
     store = _store(spark)
     store.replace("t", spark.createDataFrame([(1,)], "k int"))
-    store.stage("t", spark.createDataFrame([(9,)], "k int"))  # a write that stopped before its commit
-    assert [r.k for r in store.read("t").collect()] == [1]
+    spark.createDataFrame([(8,)], "k int").write.parquet(store.path("_staging/u"))  # stopped before its checks
+    assert not store.exists("u")
+    store.stage("t", spark.createDataFrame([(9,)], "k int"))  # stopped before it was put in place
+    assert [r.k for r in spark.read.parquet(store.path("t")).collect()] == [1]
+    assert [r.k for r in store.read("t").collect()] == [9]
+    assert [r.k for r in spark.read.parquet(store.path("t")).collect()] == [9]
+
+
+def test_no_refused_or_replaced_rows_stay_in_storage(spark):
+    store = _store(spark)
+
+    def refuse(df):
+        raise quality.QualityGateError("no")
+
+    for name in ("first", "second", "last"):
+        store.replace("t", spark.createDataFrame([(name,)], "k string"))
+    with pytest.raises(quality.QualityGateError):
+        store.replace("t", spark.createDataFrame([("refused",)], "k string"), refuse)
+    held = spark.read.option("recursiveFileLookup", True).parquet(store.path("t"), store.path("_staging/t"))
+    assert [r.k for r in held.collect()] == ["last"]
+
+
+def test_table_can_be_made_from_its_own_rows(spark):
+    store = _store(spark)
+    store.replace("t", spark.createDataFrame([(1,)], "k int"))
+    store.replace("t", store.read("t").unionByName(spark.createDataFrame([(2,)], "k int")))
+    assert sorted(r.k for r in store.read("t").collect()) == [1, 2]
 
 
 def test_silver_gate_refuses_null_keys(spark):
