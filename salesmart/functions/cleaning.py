@@ -44,6 +44,11 @@ def parse_mdy(c: Column) -> Column:
     return F.when(t.rlike(MDY_PATTERN), F.try_to_date(t, "M/d/yyyy"))
 
 
+def parse_compact_date(c: Column) -> Column:
+    """Date of exactly eight digits yyyymmdd, from year 1 on; anything else gives NULL."""
+    return F.when(c.rlike("^[0-9]{8}\\z") & ~c.startswith("0000"), F.try_to_date(c, "yyyyMMdd"))
+
+
 def to_int(c: Column) -> Column:
     """Integer value of whole-number text fitting 32 bits, else NULL ('2.0', 'n/a', overflow)."""
     return F.when(c.rlike(WHOLE_NUMBER_PATTERN), c.try_cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.config import DEFAULT_CONFIG
 from salesmart.functions.product_names import split_name
 from salesmart.operators import quality
-from salesmart.plans import approx, audits, gold, reports, warehouse
+from salesmart.plans import approx, audits, gold, orders, products, reports, warehouse
 from salesmart.session import serving_store, warehouse_root
 from salesmart.sources.storage import TableStore
 from salesmart.plans.silver import (
@@ -24,7 +24,7 @@ from salesmart.plans.silver import (
     build_dim_product,
     build_star,
 )
-from salesmart.sources.feeds import read_parquet_feeds, read_warehouse_feeds
+from salesmart.sources.feeds import read_parquet_feed, read_parquet_feeds, read_warehouse_feeds
 
 
 def star_from_feeds(spark: SparkSession, feeds_dir: str) -> Star:
@@ -344,3 +344,28 @@ def check_calendar(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def sales_amount_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Raw sales lines by whether their amount agrees with price times quantity."""
     return audits.sales_amount_audit(read_parquet_feeds(spark, feeds_dir)["crm_sales"])
+
+
+def _product_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = [read_parquet_feed(spark, feeds_dir, name) for name in ("crm_products", "erp_categories")]
+    return products.product_history(*feeds, DEFAULT_CONFIG)
+
+
+def build_product_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every product version with its cost and dates, stored as a silver table; returns the stored rows."""
+    return _store(spark).replace("silver/product_history", _product_history(spark, feeds_dir))
+
+
+def product_margin_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Yearly revenue, cost and margin per product, by the prices charged and the cost in force."""
+    return products.product_margin_by_year(read_parquet_feed(spark, feeds_dir, "crm_sales"), _product_history(spark, feeds_dir))
+
+
+def sales_lead_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Days from order to shipping and to the due date, and late deliveries, per order year."""
+    return orders.sales_lead_times(*(read_parquet_feed(spark, feeds_dir, name) for name in ("crm_sales", "crm_backorders")))
+
+
+def products_bought_together(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Products that are ordered together, and how much more often than chance."""
+    return orders.products_bought_together(read_parquet_feed(spark, feeds_dir, "crm_sales"))

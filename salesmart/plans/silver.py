@@ -28,6 +28,7 @@ from salesmart.functions.cleaning import (
 )
 from salesmart.functions.product_names import split_name
 from salesmart.operators.survivor import asc, desc_date, desc_number, keep_survivor, ordering
+from salesmart.session import saved
 from salesmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 
 
@@ -45,18 +46,9 @@ class Star:
 
         For jobs that read the star many times: each table is computed once,
         and a lost executor recomputes from the written files, not the feeds.
-        The folder is the session's ``spark.checkpoint.dir``; without one the
-        star is returned as it is and recomputed where it is read.
+        The folder is the session's ``spark.checkpoint.dir``, which must be set.
         """
-        spark = self.fact_sales.sparkSession
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder:
-                return self
-            sc.setCheckpointDir(folder)
-        return Star(*(t.checkpoint(eager=True) for t in
-                      (self.dim_customer, self.dim_product, self.dim_date, self.fact_sales)))
+        return Star(*map(saved, (self.dim_customer, self.dim_product, self.dim_date, self.fact_sales)))
 
     def tables(self) -> dict[str, DataFrame]:
         return {

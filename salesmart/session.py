@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.sources.serving import JdbcStore
 
@@ -37,3 +37,17 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared ``spark.checkpoint.dir`` and read from there by later steps.
+
+    Without the setting this is an error: going on would silently repeat all earlier work at every use.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        context.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

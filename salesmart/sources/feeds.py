@@ -7,9 +7,10 @@ field NULL, spaces kept) or as Parquet copies with the same string columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from salesmart.schemas import BRONZE_PATHS, FEEDS, REQUIRED_FEED_COLUMNS
+from salesmart.schemas import FEEDS, REQUIRED_FEED_COLUMNS
 
 
 def read_parquet_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,39 +44,44 @@ def read_warehouse_feeds(spark: SparkSession, folder: str) -> dict[str, DataFram
     }
 
 
-def read_csv_feed(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
-) -> DataFrame:
-    """A CSV export with a header: all columns strings, empty fields NULL, spaces kept.
+#: Column with the whole text of a CSV line whose number of fields differs from the header's.
+MISFIT = "_misfit"
+#: One field of a line that starts with a comma: quoted, with quotes inside written twice, or plain.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
-    Without a schema the column names come from the header and every column
-    is read as text (no type inference). Rows shorter than the header are
-    padded with NULL and extra fields are dropped. A quote inside a quoted
-    value is written twice, as in standard exports. ``multi_line`` allows
-    quoted values spanning lines (a file is then read by one task).
+
+def read_csv_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A CSV export with a header: all columns text, empty fields NULL, spaces kept, and the column MISFIT.
+
+    MISFIT is NULL for sound lines, and holds the line as it stands where it has more or fewer fields than the
+    header. A quote inside a quoted value is written twice, as in standard exports. ``multi_line`` allows quoted values
+    spanning lines (a file is then read by one task).
     """
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
         .option("escape", '"')
     )
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.csv(path)
+    schema = text_schema([*reader.csv(path).columns, MISFIT])
+    return reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MISFIT).schema(schema).csv(path)
 
 
-def csv_header_schema(spark: SparkSession, path: str) -> StructType:
-    """All-string schema named by the CSV header."""
-    names = read_csv_feed(spark, path).columns
-    return StructType([StructField(n, StringType(), True) for n in names])
+def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The rows of a CSV export, which must all have as many fields as the header: another line stops the job."""
+    lines = read_csv_lines(spark, path, multi_line)
+    stop = F.raise_error(F.concat(F.lit(f"{path} has a line with a wrong number of fields: "), F.substring(MISFIT, 1, 200)))
+    return lines.where(F.when(F.col(MISFIT).isNull(), True).otherwise(stop.cast("boolean"))).drop(MISFIT)
 
 
-def read_bronze(spark: SparkSession, bronze_root: str) -> dict[str, DataFrame]:
-    """The six landed bronze tables under ``bronze_root``."""
-    root = bronze_root.rstrip("/")
-    return {name: spark.read.parquet(f"{root}/{BRONZE_PATHS[name]}") for name in FEEDS}
+def misfit_fields(lines: DataFrame) -> DataFrame:
+    """(fields, field_values) of the lines that do not fit their header: every field in order, empty ones NULL."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), MISFIT), F.lit(_FIELD), F.lit(1))
+    bare = lambda v: F.when(v.startswith('"'), F.replace(v.substr(F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))).otherwise(v)
+    values = F.transform(raw, lambda v: F.nullif(bare(v), F.lit("")))
+    # Spark refuses to read this column alone, so a condition that always holds reads another one too
+    other = F.coalesce(F.length(lines.columns[0]), F.lit(0)) >= 0
+    return lines.where(F.col(MISFIT).isNotNull() & other).select(F.size(values).alias("fields"), values.alias("field_values"))
