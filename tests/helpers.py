@@ -50,3 +50,50 @@ def assert_same_rows(spark_rows, expected_rows, context: str = "") -> None:
             f"{context}: {sum(got.values())} rows vs {sum(want.values())} expected; "
             f"unexpected {extra}; missing {missing}"
         )
+
+
+def plain_report(star, name: str) -> list[tuple]:
+    """A gold report worked out row by row from the collected star."""
+    people = {c.cst_id: c for c in star.dim_customer.collect()}
+    goods = {p.prd_id: p for p in star.dim_product.collect()}
+    days = {d.date_key: d for d in star.dim_date.collect()}
+    groups: dict[tuple, list] = {}
+    for fact in star.fact_sales.collect():
+        who, what, day = people.get(fact.cst_id), goods.get(fact.prd_id), days.get(fact.sls_date_id)
+        if name == "potential_customer":
+            key = who and (who.cst_id, who.full_name, who.cst_birthday, who.age, who.country)
+        elif day is None:
+            key = None
+        elif name == "sales_by_region":
+            key = who and (day.year, who.country)
+        elif name == "revenue_by_month_year":
+            key = what and (day.month, day.year, what.prd_id)
+        elif name == "monthly_active_customers":
+            key = day.month, day.year
+        elif name == "product_sales_ranking":
+            key = what and (day.year, what.prd_id, what.prd_key)
+        else:
+            bands = ((17, "Under 18"), (25, "18-25"), (40, "26-40"), (50, "41-50"))
+            key = who and (next((b for top, b in bands if who.age is not None and who.age <= top), "Over 51"), day.year, who.country)
+        if key:
+            groups.setdefault(key, []).append(fact)
+
+    def total(facts, column):
+        values = [f[column] for f in facts if f[column] is not None]
+        return sum(values) if values else None
+
+    def rank(value, values):
+        higher = {v for v in values if v is None or (value is not None and v > value)}
+        return 1 if value is None else len(higher) + 1
+
+    money = {k: total(facts, "sls_price") for k, facts in groups.items()}
+    pieces = {k: total(facts, "sls_quantity") for k, facts in groups.items()}
+    buyers = {k: len({f.cst_id for f in facts} - {None}) for k, facts in groups.items()}
+    if name == "potential_customer":
+        return [(*k, m, rank(m, money.values())) for k, m in money.items()]
+    if name == "product_sales_ranking":
+        year = lambda of, k: [v for other, v in of.items() if other[0] == k[0]]
+        return [(*k, pieces[k], rank(pieces[k], year(pieces, k)), money[k], rank(money[k], year(money, k))) for k in groups]
+    last = {"sales_by_region": lambda k: (money[k], pieces[k]), "revenue_by_month_year": lambda k: (money[k],),
+            "monthly_active_customers": lambda k: (buyers[k],), "customer_segmentation_age": lambda k: (buyers[k], money[k])}[name]
+    return [(*k, *last(k)) for k in groups]

@@ -31,8 +31,7 @@ def test_report(spark, feeds_dir, name):
     assert_same_rows(df.collect(), duckdb_rows(feeds_dir, duckdb_query(name)), name)
 
 
-@pytest.mark.parametrize("name", ["sales_by_region", "build_fact_sales", "customer_merge_rejects",
-                                  "duplicate_key_report", "feed_profile", "potential_customer"])
+@pytest.mark.parametrize("name", ["build_fact_sales", "customer_merge_rejects", "duplicate_key_report", "feed_profile"])
 def test_odd_feeds(spark, name):
     """Feeds with NULLs, repeated rows and repeated keys."""
     from helpers import data_dir

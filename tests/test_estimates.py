@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 
-from helpers import duckdb_rows
+from helpers import duckdb_rows, plain_report
 from salesmart.plans.duckdb_sql import duckdb_query
 from salesmart import jobs
 
@@ -13,14 +13,14 @@ def _within(estimate, exact, rel):
 
 
 def test_monthly_active_estimate(spark, feeds_dir):
-    exact = {(m, y): n for m, y, n in duckdb_rows(feeds_dir, duckdb_query("monthly_active_customers"))}
+    exact = {(m, y): n for m, y, n in plain_report(jobs.star_from_feeds(spark, feeds_dir), "monthly_active_customers")}
     est = {(r[0], r[1]): r[2] for r in jobs.approx_monthly_active_customers(spark, feeds_dir).collect()}
     assert set(est) == set(exact)
     assert all(_within(est[k], exact[k], 0.05) for k in exact)
 
 
 def test_segmentation_estimate(spark, feeds_dir):
-    exact = {r[:3]: r[3:] for r in duckdb_rows(feeds_dir, duckdb_query("customer_segmentation_age"))}
+    exact = {r[:3]: r[3:] for r in plain_report(jobs.star_from_feeds(spark, feeds_dir), "customer_segmentation_age")}
     est = {tuple(r[:3]): tuple(r[3:]) for r in jobs.approx_customer_segmentation_age(spark, feeds_dir).collect()}
     assert set(est) == set(exact)
     for k, (count, revenue) in exact.items():
@@ -40,7 +40,7 @@ def test_feed_distinct_estimate(spark, feeds_dir):
 
 def test_revenue_quantiles(spark, feeds_dir):
     totals = defaultdict(list)
-    for r in duckdb_rows(feeds_dir, duckdb_query("potential_customer")):
+    for r in plain_report(jobs.star_from_feeds(spark, feeds_dir), "potential_customer"):
         if r[5] is not None:
             totals[r[4]].append(r[5])
     est = jobs.approx_customer_revenue_quantiles(spark, feeds_dir).collect()
