@@ -8,6 +8,8 @@ word that is not in the table once and remembers it.
 from __future__ import annotations
 
 import os
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -19,6 +21,11 @@ from pyspark.sql import functions as F
 from salesmart.llm.text_arrays import column_bytes, hash_words, slices, word_bounds
 
 
+#: Start of a sampled text that frequent words are taken from; the whole of every text is counted.
+SAMPLED_CHARACTERS = 10_000
+_WORD = re.compile("[^\\x20\\x09-\\x0D]+")
+
+
 def _word_hashes(words: list[str]) -> np.ndarray:
     data, offsets = column_bytes(pa.array(words, pa.string()))
     return hash_words(data, offsets[:-1], offsets[1:], fold_case=False)
@@ -66,16 +73,21 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: int = 1 << 15,
     """(doc_id, n_bytes, n_tokens): UTF-8 bytes and tokens of each whole text, without added special tokens.
 
     tokenizer_file is a definition for the tokenizers library that splits at white space; it is read
-    here and sent to the tasks. The table holds the `frequent` commonest words of `sampled` documents,
+    here and sent to the tasks. The table holds the `frequent` commonest words of the first `sampled` documents,
     and each worker remembers up to `remembered` others. These three change only the speed. Null texts
     count as empty; every input row gives one row, and only doc_id and text are read.
     """
     from tokenizers import Tokenizer
 
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    words = docs.limit(sampled).select(F.explode(F.split("text", "[\\x20\\x09-\\x0D]+")).alias("word")).where("word != ''")
-    common = [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(frequent).collect()] or ["a"]
+    texts = docs.where("text is not null").select(F.left("text", F.lit(SAMPLED_CHARACTERS)).alias("text")).head(sampled)
+    found = Counter(word for r in texts for word in _WORD.findall(r.text))
+    common = sorted(found, key=lambda word: (-found[word], word))[:frequent] or ["a"]
+    tokenizer = Tokenizer.from_str(definition)
+    lengths = np.array(_lengths(tokenizer, common))
+    if len(tokenizer.encode(" \n".join(common), add_special_tokens=False)) != lengths.sum():
+        raise ValueError("the tokenizer does not split texts at white space, so words cannot be counted one by one")
     hashes, at = np.unique(_word_hashes(common), return_index=True)
-    lengths = np.array(_lengths(Tokenizer.from_str(definition), common))[at]
+    lengths = lengths[at]
     share = docs.sparkSession.sparkContext.broadcast
     return docs.select(F.col("doc_id"), "text").mapInArrow(_counter(share(definition), share((hashes, lengths)), remembered), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_tokens long")

@@ -211,6 +211,17 @@ def test_token_counts_equal_the_tokenizer(spark, docs, texts, tmp_path):
     assert got == {i: len(own.encode(t or "", add_special_tokens=False).ids) for i, t in texts.items()}
 
 
+def test_token_counts_refuse_a_tokenizer_that_joins_words(spark, docs, empty, tmp_path):
+    tokenizers = pytest.importorskip("tokenizers")
+    own = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0}, "?"))
+    own.save(str(tmp_path / "whole.json"))
+    with pytest.raises(ValueError, match="white space"):
+        count_tokens(docs, str(tmp_path / "whole.json"))
+    own.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    own.save(str(tmp_path / "words.json"))
+    assert count_tokens(empty, str(tmp_path / "words.json")).count() == 0
+
+
 def test_page_text_keeps_the_article_alone(spark):
     page = (
         "<html><head><title>T</title></head><body><header>Site</header><nav><a href=x>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
