@@ -124,11 +124,14 @@ def test_csv_landing_keeps_text(spark):
     folder = tempfile.mkdtemp(prefix="salesmart-csv-")
     path = os.path.join(folder, "feed.csv")
     with open(path, "w", newline="") as out:
-        out.write("a,b,c\r\n,\"Q \",x\r\nshort\r\n1,2,3,4\r\n")
-    from salesmart.sources.feeds import read_csv_feed
-
-    rows = [tuple(r) for r in read_csv_feed(spark, path).collect()]
-    assert rows == [(None, "Q ", "x"), ("short", None, None), ("1", "2", "3")]
+        out.write("a,b,c\r\n,\"Q \",x\r\nshort\r\n1,2,3,4\r\n 1 ,,3\r\n")
+    from salesmart.sources.feeds import misfit_fields, read_csv_feed, read_csv_lines
+
+    lines = read_csv_lines(spark, path)
+    assert [tuple(r)[:3] for r in lines.collect() if r._misfit is None] == [(None, "Q ", "x"), (" 1 ", None, "3")]
+    assert sorted(tuple(r) for r in misfit_fields(lines).collect()) == [(1, ["short"]), (4, ["1", "2", "3", "4"])]
+    with pytest.raises(Exception, match="wrong number of fields"):  # never cut or padded
+        read_csv_feed(spark, path).collect()
 
 
 def test_csv_values_with_doubled_quotes(spark):
