@@ -63,6 +63,7 @@ def read_csv_lines(spark: SparkSession, path: str, multi_line: bool = False) ->
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
+        .option("columnPruning", False)  # fields are counted only if all are read
         .option("encoding", "UTF-8")
         .option("escape", '"')
     )

@@ -131,7 +131,7 @@ def test_csv_landing_keeps_text(spark):
     assert [tuple(r)[:3] for r in lines.collect() if r._misfit is None] == [(None, "Q ", "x"), (" 1 ", None, "3")]
     assert sorted(tuple(r) for r in misfit_fields(lines).collect()) == [(1, ["short"]), (4, ["1", "2", "3", "4"])]
     with pytest.raises(Exception, match="wrong number of fields"):  # never cut or padded
-        read_csv_feed(spark, path).collect()
+        read_csv_feed(spark, path).select("b").collect()
 
 
 def test_csv_values_with_doubled_quotes(spark):
