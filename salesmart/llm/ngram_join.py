@@ -2,9 +2,12 @@
 
 Sets are put into bands of nearly equal size. Two sets of a band whose Jaccard similarity reaches the
 threshold differ in at most k elements, k following from the band's largest size. The hash range
-of the elements is cut into k + 2 parts, so such sets agree wholly on two parts at least. Each set
-issues one signature for every part that holds enough elements, and one for every pair of the few
-sparse parts; sets that are similar enough so always share a signature, and unlike sets seldom do.
+of the elements is cut into more than k parts, so such sets differ in k parts at most. All parts are put
+in one order, the fullest first, in which a part with its content has the same place in every set. Then the
+first k + 1 parts of two such sets have one in common, and the first k + 2 have two. Each set issues a
+signature for each of the first k + 1; where k is small and parts hold little, for each pair of the
+first k + 2. Sets that are similar enough so always share a signature, and unlike sets seldom do, as
+full parts seldom agree by chance.
 
 Sharing signatures only proposes links. Sets that are chained together by them are first compared by
 short sketches, which rule out most unlike pairs and never a link. Only the texts of sets that are
@@ -28,6 +31,8 @@ from salesmart.llm.text_arrays import U64, mix, shingle_sets
 
 #: Bits of a signature that name its band. The rest is a hash.
 BAND_BITS = 8
+#: Up to so many differing elements, signatures stand for pairs of parts: 15 pairs at most.
+MOST_FOR_PAIRS = 4
 #: Shingles on one side of a comparison block, about 10 MB of text.
 BLOCK_SHINGLES = 1 << 20
 #: The same for sketches, which take at most half a byte for a shingle.
@@ -53,19 +58,6 @@ def most_different(total: int, percent: int) -> int:
     return total * (100 - percent) // (100 + percent)
 
 
-def sparse_below(parts: int, percent: int) -> int:
-    """Parts with fewer elements are matched only together with another such part.
-
-    Three, two or one: the most for which a set has no more pairs of sparse parts than parts, as far as
-    its elements are spread by chance. Both sets of a band use the same number.
-    """
-    mean = (percent / 100) ** 2 * (100 + percent) / (100 - percent) / 2
-    for least, share in ((3, 1 + mean + mean**2 / 2), (2, 1 + mean)):
-        if (parts * share * np.exp(-mean)) ** 2 / 2 <= parts:
-            return least
-    return 1
-
-
 def set_signatures(items: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set of hashes, for its own band and for the next, which smaller sets also join."""
     band = int(np.searchsorted(bands, len(items), "right")) - 1
@@ -73,16 +65,18 @@ def set_signatures(items: np.ndarray, bands: np.ndarray, percent: int) -> np.nda
     np.cumsum(mix(items + U64(1)), out=sums[1:])
     out = []
     for tag in (band, band + 1):
-        parts = most_different(2 * int(bands[tag + 1] - 1), percent) + 2
+        most = most_different(2 * int(bands[tag + 1] - 1), percent)
+        together = 2 if most <= MOST_FOR_PAIRS else 1
+        parts = most + most // 3 + together
         cuts = (np.arange(1, parts) / parts * 2.0**64).astype(U64)
         at = np.concatenate([[0], np.searchsorted(items, cuts), [len(items)]])
-        signs = mix(sums[at[1:]] - sums[at[:-1]] + np.arange(parts, dtype=U64) * U64(0x9E3779B97F4A7C15) + U64(tag << 40))
-        dense = np.diff(at) >= sparse_below(parts, percent)
-        out.append(signs[dense] << U64(BAND_BITS) | U64(tag))
-        sparse = signs[~dense]
-        if len(sparse) > 1:
-            one, two = np.triu_indices(len(sparse), 1)
-            out.append(mix(sparse[one] * U64(3) + sparse[two]) << U64(BAND_BITS) | U64(tag))
+        contents = mix(sums[at[1:]] - sums[at[:-1]] + np.arange(parts, dtype=U64) * U64(0x9E3779B97F4A7C15) + U64(tag << 40))
+        fullness = np.minimum(np.diff(at), 255).astype(U64)
+        fullest = np.sort((U64(255) - fullness) << U64(56) | contents >> U64(8))[: most + together]
+        if together == 2:
+            one, two = np.triu_indices(len(fullest), 1)
+            fullest = fullest[one] * U64(3) + fullest[two]
+        out.append(mix(fullest) << U64(BAND_BITS) | U64(tag))
     return np.concatenate(out)
 
 
