@@ -1,5 +1,6 @@
 """Each operator on small made-up rows, against brute-force versions where the result is exact."""
 
+import itertools
 import hashlib
 import random
 from collections import Counter
@@ -8,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm.decontamination import benchmark_overlaps
+from salesmart.llm.decontamination import benchmark_overlaps, seed_masks
 from salesmart.llm.html_text import main_text
-from salesmart.llm.ngram_join import parity_sketch, similar_documents, sketch_table
+from salesmart.llm.ngram_join import parity_sketch, set_signatures, similar_documents, size_bands, sketch_table
 from salesmart.llm.quality_classifier import score_quality
 from salesmart.llm.quality_votes import judge_quality
 from salesmart.llm.repeated_bytes import common_prefixes, remove_repeats
@@ -72,6 +73,19 @@ def test_similar_documents_match_all_pairs(docs, texts):
         assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_similar_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    bands = size_bands(percent)
+    for size in [*range(1, 60), 200, 1000]:
+        for _ in range(10):
+            whole = rng.integers(0, 2**63, size, dtype=np.uint64)
+            added = rng.integers(0, size * (100 - percent) // percent + 1)
+            lost = (100 * size - percent * (size + added)) // 100
+            other = np.append(whole[lost:], rng.integers(0, 2**63, added, dtype=np.uint64))
+            assert np.intersect1d(set_signatures(np.sort(whole), bands, percent), set_signatures(np.sort(other), bands, percent)).size
+
+
 def test_sketches_differ_in_no_more_bits_than_sets_in_elements():
     pool = np.random.default_rng(3).integers(0, 2**63, 4000, dtype=np.uint64)
     sets = [np.unique(pool[a:b]) for a, b in ((0, 0), (0, 1), (5, 300), (10, 310), (0, 1000), (100, 1500), (0, 4000))]
@@ -163,6 +177,14 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs, benchmark).collect()} == {(0, 0), (1, 0), (2, 1), (3, 2)}
 
 
+@pytest.mark.parametrize("length", range(1, 26))
+def test_a_seed_survives_every_replacement(length):
+    masks = seed_masks(min(length, 13), 13, 80)
+    places = [{i + at for i in mask} for mask in masks for at in range(length - mask[-1])]
+    assert len(masks) <= 4
+    assert all(any(seen.isdisjoint(replaced) for seen in places) for replaced in itertools.combinations(range(length), length // 5))
+
+
 def test_benchmark_overlaps_match_a_scan_of_all_alignments(spark):
     # made-up items of every length from one word on, each with as many words replaced as may be, and one more
     items = {n: [f"w{n}x{k}" for k in range(n)] for n in (*range(1, 27), 300)}
