@@ -369,3 +369,30 @@ def sales_lead_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Products that are ordered together, and how much more often than chance."""
     return orders.products_bought_together(read_parquet_feed(spark, feeds_dir, "crm_sales"))
+
+
+def _order_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    sales = read_parquet_feed(spark, feeds_dir, "crm_sales")
+    return orders.order_lines(sales, customer_dimension(spark, feeds_dir), _product_history(spark, feeds_dir))
+
+
+def build_fact_order_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every order line as it was sold, stored as a silver table unless there are none; returns the stored rows."""
+    gate = lambda df: quality.enforce(quality.not_empty_check(df, "fact_order_lines"))
+    return _store(spark).replace("silver/fact_order_lines", _order_lines(spark, feeds_dir), gate)
+
+
+def customer_rfm_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Buying customers scored by how recently, how often and for how much they bought."""
+    return orders.customer_rfm_scores(_order_lines(spark, feeds_dir))
+
+
+def order_backlog_by_day(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Deliveries waiting to be shipped on each day of the calendar, and how long they had waited."""
+    feeds = (read_parquet_feed(spark, feeds_dir, name) for name in ("crm_sales", "crm_backorders"))
+    return orders.order_backlog_by_day(*feeds, build_dim_date(spark, DEFAULT_CONFIG))
+
+
+def sales_cube(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales at every level of time, country and category, stored as a gold table; returns the stored rows."""
+    return _store(spark).replace("gold/sales_cube", gold.sales_cube(star_from_feeds(spark, feeds_dir)))

@@ -214,3 +214,27 @@ def gold_reconciliation(star: Star) -> DataFrame:
         "expected",
         (F.coalesce(F.col("report_revenue"), F.lit(0)) == F.col("expected")).alias("passed"),
     )
+
+
+def sales_cube(star: Star) -> DataFrame:
+    """Orders, distinct customers, revenue and quantity at every level of time, country and category.
+
+    The levels are all, year, month; all, country; and all, category, subcategory. A column is NULL where a row covers
+    all its values. Facts are summed per customer and product first. Each level then keeps one row per customer before
+    customers are counted, so distinct customers cost no more than a second sum.
+    """
+    facts = star.fact_sales.select("cst_id", "prd_id", "sls_date_id", "sls_price", "sls_quantity")
+    sums = {"orders": F.count("*"), "total_revenue": F.sum("sls_price"), "total_quantity": F.sum("sls_quantity")}
+    again = [F.sum(c).alias(c) for c in sums]
+    base = (
+        dated(facts, star.dim_date, "year", "month")
+        .groupBy("cst_id", "prd_id", "year", "month")
+        .agg(*(total.alias(c) for c, total in sums.items()))
+        .join(star.dim_customer.select("cst_id", "country"), "cst_id")
+        .join(star.dim_product.select("prd_id", "cat_name", "subcat_name"), "prd_id")
+    )
+    levels = ["year", "month", "country", "cat_name", "subcat_name"]
+    times, countries, categories = ([], ["year"], ["year", "month"]), ([], ["country"]), ([], ["cat_name"], ["cat_name", "subcat_name"])
+    sets = [[*t, *c, *k, "cst_id"] for t in times for c in countries for k in categories]
+    customers = base.groupingSets(sets, *levels, "cst_id").agg(F.grouping_id().alias("level"), *again)
+    return customers.groupBy("level", *levels).agg(F.count("*").alias("customers"), *again).select(*levels, "orders", "customers", "total_revenue", "total_quantity")
