@@ -53,6 +53,29 @@ def test_exports_add_up_to_a_rebuild(spark, feeds):
     assert before == {t: rows(df) for t, df in warehouse.read_silver(store).tables().items()}
 
 
+def test_a_withdrawn_export_leaves_what_the_others_give(spark, feeds):
+    thirds = {n: df.randomSplit([0.4, 0.3, 0.3], seed=5) for n, df in feeds.items()}
+    # of these order numbers, which fall into blocks of their own, only the faulty export has lines
+    own = thirds["crm_sales"][1].limit(40).selectExpr("concat('SO9', substr(sls_ord_num, 3)) AS sls_ord_num", *feeds["crm_sales"].columns[1:])
+    exports = [{n: t[k] for n, t in thirds.items()} for k in range(3)]
+    exports[1]["crm_sales"] = exports[1]["crm_sales"].unionByName(own).unionByName(exports[0]["crm_sales"].limit(20))
+    store = new_store(spark)
+    for k, name in enumerate(("007", "008", "009")):
+        upkeep.load_export(spark, store, name, exports[k]).collect()
+        if k == 0:
+            with pytest.raises(ValueError, match="would be empty"):
+                upkeep.withdraw_export(spark, store, name)
+    tables = lambda: {t: rows(df) for t, df in warehouse.read_silver(store).tables().items()}
+    full = tables()
+    assert any(r.startswith("Row(sls_ord_id='SO9") for r in full["fact_sales"])
+    counts = upkeep.withdraw_export(spark, store, "008").collect()
+    assert_equals_rebuild(spark, store, {n: df.unionByName(exports[2][n]) for n, df in exports[0].items()})
+    assert {r.name for r in counts if r.rows_after < r.rows_before} >= {"bronze_crm_sales", "dim_customer", "fact_sales"}
+    assert all(r.rows_before == r.rows_after for r in upkeep.withdraw_export(spark, store, "008").collect())
+    upkeep.load_export(spark, store, "008", exports[1]).collect()
+    assert tables() == full
+
+
 def test_only_blocks_with_touched_orders_are_rewritten(spark, feeds):
     store = new_store(spark)
     longer = "concat('SO', right(sls_ord_num, 1), '0', substr(sls_ord_num, 3))"  # numbers that fall into ten blocks
