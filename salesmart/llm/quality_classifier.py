@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.samples import hash_sample
 from salesmart.llm.storage import saved
 from salesmart.llm.text_arrays import column_bytes, hash_runs, hash_words, slices, word_bounds
 
@@ -125,17 +126,17 @@ def score_quality(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE) ->
     """(doc_id, score): for each row of docs, how likely its whole text is a good one, from 0 to 1.
 
     trusted lists the doc_id of known good documents. At most `sample` of them and as many other
-    documents, picked by a hash of the id, are fitted on; all are scored. Only doc_id and text are
-    read. Null texts count as empty. Without trusted documents every score is 0.5.
+    documents, picked by a hash, are fitted on; all are scored, repeated ids once for each row. Only doc_id and
+    text are read. Null texts count as empty. Without trusted documents every score is 0.5.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     measured = saved(docs.select("doc_id", "text").mapInArrow(_measures, f"doc_id {kind}, measures array<double>"))
     known = trusted.select("doc_id").distinct()
 
     def rows(picked: DataFrame) -> np.ndarray:
-        return np.array([r.measures for r in picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()])
+        return np.array([r.measures for r in hash_sample(picked, sample, "doc_id", "measures").collect()])
 
-    good, mixed = rows(measured.join(known, "doc_id", "semi")), rows(measured)
+    good, mixed = rows(saved(measured.join(known, "doc_id", "semi"))), rows(measured)
     if len(good) < 2 or len(mixed) < 2:
         return measured.select("doc_id", F.lit(0.5).alias("score"))
     edges = np.quantile(mixed, CUTS, axis=0).T

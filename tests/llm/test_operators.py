@@ -15,6 +15,7 @@ from salesmart.llm.ngram_join import parity_sketch, set_signatures, similar_docu
 from salesmart.llm.quality_classifier import score_quality
 from salesmart.llm.quality_votes import judge_quality
 from salesmart.llm.repeated_bytes import common_prefixes, remove_repeats
+from salesmart.llm.samples import hash_sample
 from salesmart.llm.source_mix import mix_sources
 from salesmart.llm.stages import keep_good_quality
 from salesmart.llm.token_counts import count_tokens
@@ -315,3 +316,11 @@ def test_empty_tables_give_no_rows(spark, empty):
         assert result.count() == 0
     assert score_toxicity(empty, empty.select("doc_id", F.lit(1).alias("toxic"))).count() == 0
     assert benchmark_overlaps(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_hash_samples_are_full_and_repeatable(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 7 AS extra")
+    found = [r.id for r in hash_sample(rows, 300, "id").collect()]
+    assert len(set(found)) == 300 and found == [r.id for r in hash_sample(rows.repartition(13), 300, "id").collect()]
+    assert found == [r.id for r in rows.orderBy(F.xxhash64("id")).limit(300).collect()]
+    assert hash_sample(rows.limit(20), 300, "id").count() == 20 and hash_sample(rows.limit(0), 300, "id").isEmpty()
