@@ -16,6 +16,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.samples import hash_sample
 from salesmart.llm.storage import saved
 
 #: Labelled rows that lexicon and trees are fitted on.
@@ -98,13 +99,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """(doc_id, score): for each row of docs, the probability that its whole text is toxic.
 
     labels has doc_id and toxic, 0 or 1; rows with a null are left out. At most `sample` of them, picked
-    by a hash of the id, are learned from: three quarters grow the trees, the others calibrate them.
+    by a hash of the id, are learned from: three quarters grow the trees, the others calibrate them. The lexicon
+    keeps its LEXICON entries with the most evidence. Repeated ids are scored once for each row.
     Only doc_id and text of docs are read. Null texts count as empty. If the labels are all alike, every
     score is their value, or 0 without labels.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    labelled = saved(docs.select("doc_id", "text").join(picked, "doc_id"))
+    known = saved(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"]))
+    # the sample bounds what is broadcast, and texts stay where they are
+    labelled = saved(docs.select("doc_id", "text").join(F.broadcast(hash_sample(known, sample, "doc_id")), "doc_id"))
     lexicon = learn_lexicon(labelled)
     kind = docs.schema["doc_id"].dataType.simpleString()
     shape = ", ".join(f"{m} double" for m in MEASURES)
