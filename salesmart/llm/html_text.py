@@ -2,7 +2,8 @@
 
 Markup is read once, without building a document tree: a block is the text between two block-level
 tags. The decision tree sees each block's word count and link density, those of its neighbours,
-and whether an enclosing element is an article or page furniture. It is trained on block_examples.csv.
+whether it stands in the page's article or beside it, and how surely its names mark it as page furniture. No name
+decides alone. The tree is trained on block_examples.csv.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ CLUTTER = frozenset(
     "comment comments respond replies disqus widget toolbar pagination pager contentinfo complementary search".split()
 )
 #: Those of them that never mark a wrapper of the page's own text.
-APART = frozenset("cookie cookies consent gdpr notice notification popup newsletter related recommended trending comment comments respond replies disqus".split())
+APART = frozenset("ad ads adv advert adverts advertisement advertising sponsor sponsored cookie cookies consent gdpr notice notification popup newsletter related recommended trending comment comments respond replies disqus".split())
 APART_TAGS = frozenset("nav aside footer dialog menu".split())
 #: Names that tell how a page is laid out, such as has-sidebar and content-sidebar-wrap.
 _LAYOUT = re.compile(r"(?:has|with|without|no)-.*|.*sidebar-(?:wrap|wrapper|layout)|.*-(?:has|with|no)-sidebar")
@@ -57,13 +58,16 @@ def _marks(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
         return article, "hidden"
     if tag in ("article", "main", "body", "html"):
         return article, "apart" if tag == "main" and not APART.isdisjoint(names) else ""
-    if tag in APART_TAGS or not APART.isdisjoint(names):
+    if tag in APART_TAGS or (tag == "form" and in_article) or not APART.isdisjoint(names):
         return article, "apart"
     return article, "perhaps" if tag in CLUTTER_TAGS or (tag == "header" and not in_article) or not CLUTTER.isdisjoint(names) else ""
 
 
-def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """Text, words, linked words, in an article, in page furniture: of every block with text, in page order.
+def text_blocks(page: str) -> list[tuple[str, int, int, int, float]]:
+    """Text, words, linked words, place, mark: of every block with text, in page order.
+
+    The place is 1 in an article, and otherwise -1 if articles hold most words of the page, or 0. The mark is 1 in page
+    furniture, 0.5 in what may be some, and 0 elsewhere.
 
     Unclosed and misnested tags are taken as browsers would in the simple cases: an end tag closes
     everything opened since its start tag, and is ignored without one. An article or main element inside
@@ -127,17 +131,22 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     for _, words, links, _, clutter in blocks:
         held.update({mark: words - links for mark in clutter})
     most = sum(words - links for _, words, links, _, _ in blocks) / 2
-    return [(*block, any(mark[0] != "perhaps" or held[mark] <= most for mark in clutter)) for *block, clutter in blocks]
+    beside = -1 if sum(words - links for _, words, links, article, _ in blocks if article) > most else 0
+
+    def mark(clutter: tuple[tuple[str, int], ...]) -> float:
+        return max((1.0 if kind != "perhaps" else 0.5 if held[kind, at] <= most else 0.0 for kind, at in clutter), default=0.0)
+
+    return [(text, words, links, 1 if article else beside, mark(clutter)) for text, words, links, article, clutter in blocks]
 
 
-def block_measures(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
-    """Word counts and link densities of the block before, the block and the one after; then its two marks."""
+def block_measures(blocks: list[tuple[str, int, int, int, float]]) -> np.ndarray:
+    """Word counts and link densities of the block before, the block and the one after; then its place and mark."""
     words = np.array([0, *(b[1] for b in blocks), 0], float)
     links = np.array([0, *(b[2] for b in blocks), 0], float) / np.maximum(words, 1)
     return np.column_stack([words[:-2], words[1:-1], words[2:], links[:-2], links[1:-1], links[2:], [b[3] for b in blocks], [b[4] for b in blocks]])
 
 
-def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 5) -> tuple | bool:
+def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 7) -> tuple | bool:
     """A decision tree by least Gini impurity: (column, limit, tree up to the limit, tree above it) or a verdict."""
     if depth == 0 or main.all() or not main.any():
         return bool(main.mean() >= 0.5)

@@ -265,6 +265,20 @@ def test_marked_wrappers_keep_the_article(spark):
     assert {r.page_id: r.text for r in main_text(made).collect()} == dict.fromkeys(range(len(pages)), text)
 
 
+def test_blocks_are_told_apart_without_names(spark):
+    body = [" ".join(prose(n)) for n in (12, 45, 60, 14, 38, 50)]
+    menu = "<div><ul>" + "".join(f"<li><a href=/{w}>{w}</a></li>" for w in prose(6)) + "</ul></div>"
+    around = f"{menu}<div>{' '.join(prose(7))}</div>%s<div>&copy; {' '.join(prose(8))}</div>"
+    inner = "<h1>" + body[0] + "</h1>" + "".join(f"<p>{t}</p>" for t in body[1:])
+    # names that often mark furniture, around the article's own paragraphs
+    named = inner.replace(f"<p>{body[2]}</p>", f"<div class='search-tips'><p>{body[2]}</p></div>").replace(f"<p>{body[4]}</p>", f"<div class=widget>{body[4]}</div>")
+    remarks = f"<div class=comments><p>{' '.join(prose(70))}</p><p>{' '.join(prose(80))}</p></div>"
+    pages = [around % inner, around % f"<article>{inner}</article>", around % f"<article>{named}</article>", around % f"<article>{inner}{remarks}</article>"]
+    made = spark.createDataFrame([(i, "u", p, "clash") for i, p in enumerate(pages + pages[:1])], "page_id long, url string, html string, text string")
+    assert [r.text for r in main_text(made).orderBy("page_id").collect()] == ["\n".join(body)] * 5
+    assert main_text(made.limit(0)).isEmpty()
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schemas = {"add": {"properties": {"a": {"type": "integer"}, "b": {"type": "number"}}, "required": ["a"]}}
     # made-up tool use
