@@ -28,6 +28,10 @@ TEXT_BYTES = 4 << 20
 TABLE_BITS = 26
 #: Phrases in one trie. More take further tries.
 TRIE_PHRASES = 1 << 17
+#: Places tried for the children of a state before the trie grows.
+TRIE_TRIES = 1000
+#: Shares of a language's phrases that are ranked apart before its best ones meet.
+SHARES = 64
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -155,11 +159,15 @@ class PhraseTrie:
             children: dict[int, list[tuple[int, ...]]] = {}
             for p in sorted(q for q in parts if len(q) == length):
                 children.setdefault(self.state_of[p[:-1]], []).append(p)
-            for state, below in children.items():
+            # states with many children come first, while there is room for them
+            for state, below in sorted(children.items(), key=lambda c: -len(c[1])):
                 codes = np.array([code[p[-1]] for p in below])
-                base = int(random.integers(1, size))
-                while (self.check[base + codes] >= 0).any():
-                    base = int(random.integers(1, size))
+                bases = (int(random.integers(1, size)) for _ in range(TRIE_TRIES))
+                base = next((b for b in bases if (self.check[b + codes] < 0).all()), None)
+                if base is None:
+                    base, size = len(self.base), len(self.base) + 1
+                    self.base = np.append(self.base, np.zeros(len(code) + 1, np.int64))
+                    self.check = np.append(self.check, np.full(len(code) + 1, -1, np.int64))
                 self.base[state] = base
                 self.check[base + codes] = state
                 self.state_of |= {p: base + code[p[-1]] for p in below}
@@ -229,6 +237,17 @@ def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     return phrases.withColumn("cut", F.least(early, late)).select("*", "cut.score", "cut.l", "cut.r").drop("cut", "n_first", "n_last", "n_head", "n_tail")
 
 
+def _in_reach(scored: DataFrame, most: int) -> DataFrame:
+    """Phrases that fewer than `most` of their language surpass in score and count.
+
+    Each is also among the first of any share of the phrases, so only the first of each share meet in one task.
+    """
+    for keys in (["lang", F.pmod("key", F.lit(SHARES))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"))
+        scored = scored.withColumn("place", F.rank().over(order)).where(F.col("place") <= most)
+    return scored
+
+
 def _ranked(scored: DataFrame, most: int) -> DataFrame:
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
@@ -251,7 +270,7 @@ def mine_phrases(docs: DataFrame, least: int = 10, most: int = 2000, covered: in
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
     often = F.col("n") >= least
     words = saved(texts.mapInArrow(_count_words, "lang string, key long, word binary, n long").groupBy("lang", "key", "word").agg(F.sum("n").alias("n")))
-    frequent = words.where(often)
+    frequent = saved(words.where(often))  # read many times below, and far fewer than all words
     pairs = texts.mapInArrow(_count_pairs(share(_bit_table(frequent))), "first long, last long, n long").groupBy("first", "last").agg(F.sum("n").alias("n"))
     pairs = saved(pairs.where(often).mapInArrow(_name_pairs, "first long, last long, n long, key long"))
     triples = texts.mapInArrow(_count_triples(share(_bit_table(pairs))), "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("n"))
@@ -265,7 +284,7 @@ def mine_phrases(docs: DataFrame, least: int = 10, most: int = 2000, covered: in
     counts = frequent.select("key", "n").unionByName(pairs.select("key", "n")).unionByName(triples.select("key", "n"))
     scored = _scored(phrases.join(frequent.select(F.col("key").alias("first"), "lang"), "first"), counts)
     # equal scores are told apart by their words, which only those in reach of the last place need
-    near = scored.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a")))).where(F.col("place") <= most)
+    near = _in_reach(scored, most)
     for part in ("first", "middle", "last"):
         near = near.join(frequent.select(F.col("key").alias(part), F.col("word").cast("string").alias(f"{part} word")), part, "left")
     named = near.withColumn("phrase", F.concat_ws(" ", "first word", "middle word", "last word"))

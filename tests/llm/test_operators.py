@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.decontamination import benchmark_overlaps, seed_masks
 from salesmart.llm.html_text import main_text
 from salesmart.llm.ngram_join import parity_sketch, set_signatures, similar_documents, size_bands, sketch_table
+from salesmart.llm.phrases import PhraseTrie, _in_reach
 from salesmart.llm.quality_classifier import score_quality
 from salesmart.llm.quality_votes import judge_quality
 from salesmart.llm.repeated_bytes import common_prefixes, remove_repeats
@@ -338,3 +339,19 @@ def test_hash_samples_are_full_and_repeatable(spark):
     assert len(set(found)) == 300 and found == [r.id for r in hash_sample(rows.repartition(13), 300, "id").collect()]
     assert found == [r.id for r in rows.orderBy(F.xxhash64("id")).limit(300).collect()]
     assert hash_sample(rows.limit(20), 300, "id").count() == 20 and hash_sample(rows.limit(0), 300, "id").isEmpty()
+
+
+def test_trie_finds_room_for_words_that_start_many_phrases():
+    random.seed(5)
+    phrases = [[first, last] for first in range(40) for last in random.sample(range(40, 340), 100)]
+    trie = PhraseTrie(phrases)
+    total = trie.count(np.array(phrases, np.uint64).ravel(), np.tile([True, False], len(phrases)))
+    assert {int(total[trie.state_of[tuple(p)]]) for p in phrases} == {1}
+
+
+def test_best_phrases_are_found_in_shares(spark):
+    random.seed(6)
+    rows = [(random.choice("ab"), random.getrandbits(60), random.randrange(50), random.randrange(5)) for _ in range(3000)]
+    reach = lambda r: sum(o[0] == r[0] and o[2:] > r[2:] for o in rows) < 20
+    found = _in_reach(spark.createDataFrame(rows, "lang string, key long, score long, a long"), 20)
+    assert sorted(r.key for r in found.collect()) == sorted(r[1] for r in rows if reach(r))
