@@ -134,6 +134,28 @@ def test_csv_landing_keeps_text(spark):
         read_csv_feed(spark, path).select("b").collect()
 
 
+def test_csv_export_without_line_breaks_in_values_is_split_among_tasks(spark, tmp_path):
+    from salesmart.sources.feeds import read_csv_feed
+
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    rows = "".join(f'{i},"x, ""{i}"""\n' for i in range(1000))
+    plain.write_text("a,b\n" + rows)
+    broken.write_text("a,b\n" + rows + '1000,"two\nlines"\n')
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in old:
+        spark.conf.set(key, "2k")
+    try:
+        feeds = [read_csv_feed(spark, str(path), multi_line=True) for path in (plain, broken)]
+        tasks = [len({r.task for r in df.select("a", F.spark_partition_id().alias("task")).collect()}) for df in feeds]
+        found = [{(r.a, r.b) for r in df.collect()} for df in feeds]
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert tasks[0] > 1 and tasks[1] == 1
+    assert found[0] == {(str(i), f'x, "{i}"') for i in range(1000)}
+    assert found[1] == found[0] | {("1000", "two\nlines")}
+
+
 def test_csv_values_with_doubled_quotes(spark):
     folder = tempfile.mkdtemp(prefix="salesmart-csv-")
     path = os.path.join(folder, "feed.csv")
