@@ -44,6 +44,16 @@ def test_interrupted_replacement_is_finished_later(spark):
     assert [r.k for r in spark.read.parquet(store.path("t")).collect()] == [9]
 
 
+def test_new_table_is_written_once(spark):
+    store = _store(spark)
+    names = lambda path: {n for n in os.listdir(path) if n.startswith("part-")}
+    store.stage("bronze/t", spark.createDataFrame([(1,), (2,)], "k int"))
+    checked = names(store.path("_staging/bronze/t"))
+    assert sorted(r.k for r in store.read("bronze/t").collect()) == [1, 2]
+    assert names(store.path("bronze/t")) == checked
+    assert spark.read.parquet(store.path("_staging/bronze/t")).count() == 0
+
+
 def test_no_refused_or_replaced_rows_stay_in_storage(spark):
     store = _store(spark)
 
