@@ -1,9 +1,9 @@
 """Plain Parquet tables that are replaced whole or not at all.
 
 The table ``name`` is the Parquet folder ``<root>/<name>``, which any tool can open. New rows are first written
-and checked in a staging area beside the tables. Only rows that pass are put in place, through Spark's
-overwrite. If that is interrupted, the checked copy is still staged, and the next use of the table puts it in
-place first. A table that does not exist yet is not written again: its checked copy is moved into place. Afterwards the staging area holds no rows, so neither refused nor replaced copies stay in storage.
+and checked in a staging area beside the tables. Only rows that pass are put in place: Spark's overwrite empties the
+table, and the checked files are moved there, so no row is written twice. If that is interrupted, the next use of the
+table moves the rest first. Afterwards the staging area holds no rows, so neither refused nor replaced copies stay in storage.
 Any Hadoop-compatible URI works as the root (local, HDFS, object stores). One job at a time may write a table.
 """
 
@@ -13,10 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 STAGING = "_staging"
 #: A file of this name in a staged table says that its rows passed their checks.
 CHECKED = "_CHECKED"
+#: A file of this name says that the earlier rows are gone and the checked files are on their way.
+MOVING = "_MOVING"
 
 
 class TableStore:
@@ -42,22 +45,35 @@ class TableStore:
         return files.exists(found)
 
     def _put_in_place(self, name: str) -> None:
-        staged = self.spark.read.parquet(self._staged(name))
-        if not self._moved(name):
-            staged.write.mode("overwrite").parquet(self.path(name))
-        self._empty_stage(name, staged)
-
-    def _moved(self, name: str) -> bool:
-        """Move the checked copy to where no table is yet; False if there is one."""
-        files, place = self._file(self.path(name))
-        if files.exists(place):
-            return False
-        files.mkdirs(place.getParent())
-        return files.rename(self._file(self._staged(name))[1], place)
-
-    def _empty_stage(self, name: str, staged: DataFrame) -> None:
-        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in staged.schema]
-        self.spark.range(0).select(*nothing).write.mode("overwrite").parquet(self._staged(name))
+        moving = self._there(f"{self._staged(name)}/{MOVING}")  # then the staged files may all have left
+        schema = self.spark.read.parquet(self.path(name) if moving else self._staged(name)).schema
+        if moving or self._there(self.path(name)):
+            if not moving:
+                self._empty(self.path(name), schema)
+                self._mark(name, MOVING)
+            files, staged = self._file(self._staged(name))
+            for status in files.listStatus(staged):
+                if status.getPath().getName().startswith("part-"):
+                    self._move(status.getPath().toString(), f"{self.path(name)}/{status.getPath().getName()}")
+            self.spark.catalog.refreshByPath(self.path(name))
+        else:
+            files, place = self._file(self.path(name))
+            files.mkdirs(place.getParent())
+            self._move(self._staged(name), self.path(name))
+        self._empty(self._staged(name), schema)
+
+    def _move(self, source: str, target: str) -> None:
+        files, found = self._file(source)
+        if not files.rename(found, self._file(target)[1]):
+            raise OSError(f"{source} could not be moved to {target}")
+
+    def _empty(self, path: str, schema: StructType) -> None:
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+        self.spark.range(0).select(*nothing).write.mode("overwrite").parquet(path)
+
+    def _mark(self, name: str, marker: str) -> None:
+        files, found = self._file(f"{self._staged(name)}/{marker}")
+        files.create(found).close()
 
     def _settle(self, name: str) -> None:
         """Finish a replacement that was interrupted after its checks."""
@@ -82,10 +98,9 @@ class TableStore:
             try:
                 gate(staged)
             except Exception:
-                self._empty_stage(name, staged)
+                self._empty(self._staged(name), staged.schema)
                 raise
-        files, marker = self._file(f"{self._staged(name)}/{CHECKED}")
-        files.create(marker).close()
+        self._mark(name, CHECKED)
 
     def replace(self, name: str, df: DataFrame, gate: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Make ``df`` the rows of table ``name`` and return them as read back.

@@ -54,6 +54,27 @@ def test_new_table_is_written_once(spark):
     assert spark.read.parquet(store.path("_staging/bronze/t")).count() == 0
 
 
+def test_replaced_table_is_written_once(spark, monkeypatch):
+    store = _store(spark)
+    names = lambda path: {n for n in os.listdir(path) if n.startswith("part-")}
+    store.replace("t", spark.createDataFrame([(0,)], "k int"))
+    store.stage("t", spark.range(1, 4, 1, 3).selectExpr("cast(id AS int) AS k"))
+    checked = names(store.path("_staging/t"))
+    move, moved = store._move, []
+
+    def stop_after_one(source, target):
+        if moved:
+            raise KeyboardInterrupt
+        moved.append(move(source, target))
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, "_move", stop_after_one)
+        store.read("t")
+    assert sorted(r.k for r in store.read("t").collect()) == [1, 2, 3]
+    assert names(store.path("t")) >= checked
+    assert spark.read.parquet(store.path("_staging/t")).count() == 0
+
+
 def test_no_refused_or_replaced_rows_stay_in_storage(spark):
     store = _store(spark)
 
